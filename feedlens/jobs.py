@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.operators import categories, dashboard, enrich, kpis, segments
+from feedlens.operators import categories, dashboard, enrich, kpis, preprocess, segments
 from feedlens.session import ensure_utc
-from feedlens.sources import store
+from feedlens.sources import ingest, store
 
 
 def analysed_frame(spark: SparkSession, base: str) -> DataFrame:
@@ -172,3 +172,43 @@ def topic_examples(spark: SparkSession, base: str) -> DataFrame:
     first = topics.orderBy("topic_id").select("topic_label").limit(1).collect()
     label = first[0][0] if first else ""
     return dashboard.topic_examples(dashboard.selection(full_frame(spark, base)), label)
+
+
+# ------------------------------------------------------- ingest and cleaning
+
+
+def ingest_feedback_exports(spark: SparkSession, base: str) -> DataFrame:
+    ensure_utc(spark)
+    return ingest.map_exports(store.feedback_raw(spark, base))
+
+
+def ingest_product_reviews(spark: SparkSession, base: str) -> DataFrame:
+    ensure_utc(spark)
+    return ingest.map_reviews(store.product_reviews(spark, base))
+
+
+def ingest_support_tweets(spark: SparkSession, base: str) -> DataFrame:
+    ensure_utc(spark)
+    return ingest.map_tweets(store.support_tweets(spark, base))
+
+
+def unify_feedback_sources(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.unify_sources(
+        ingest_feedback_exports(spark, base),
+        ingest_product_reviews(spark, base),
+        ingest_support_tweets(spark, base),
+    )
+
+
+def preprocess_feedback(spark: SparkSession, base: str) -> DataFrame:
+    return preprocess.preprocess(ingest_feedback_exports(spark, base))
+
+
+def upsert_feedback_store(spark: SparkSession, base: str) -> DataFrame:
+    accepted, _ = preprocess.split_batch(preprocess_feedback(spark, base))
+    return preprocess.merge_feedback(store.feedback(spark, base), accepted)
+
+
+def data_quality_profile(spark: SparkSession, base: str) -> DataFrame:
+    canonical = ingest_feedback_exports(spark, base)
+    return preprocess.quality_profile(canonical, preprocess.preprocess(canonical))
