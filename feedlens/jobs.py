@@ -10,7 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.operators import categories, dashboard, enrich, kpis, preprocess, segments
+from feedlens.operators import (
+    anomalies,
+    categories,
+    dashboard,
+    enrich,
+    kpis,
+    phrases,
+    preprocess,
+    segments,
+    taxonomy,
+)
 from feedlens.session import ensure_utc
 from feedlens.sources import ingest, store
 
@@ -212,3 +222,59 @@ def upsert_feedback_store(spark: SparkSession, base: str) -> DataFrame:
 def data_quality_profile(spark: SparkSession, base: str) -> DataFrame:
     canonical = ingest_feedback_exports(spark, base)
     return preprocess.quality_profile(canonical, preprocess.preprocess(canonical))
+
+
+# ------------------------------------------------------------- anomalies
+
+
+def complaint_rows(spark: SparkSession, base: str) -> DataFrame:
+    return enrich.complaints(analysed_frame(spark, base))
+
+
+def complaint_anomalies_daily(spark: SparkSession, base: str) -> DataFrame:
+    return anomalies.detect_anomalies(complaint_rows(spark, base), "day")
+
+
+def complaint_anomalies_weekly(spark: SparkSession, base: str) -> DataFrame:
+    return anomalies.detect_anomalies(complaint_rows(spark, base), "week")
+
+
+def complaint_anomalies_by_region(spark: SparkSession, base: str) -> DataFrame:
+    return anomalies.detect_anomalies(complaint_rows(spark, base), "day", by=["region"])
+
+
+def anomaly_drilldown(spark: SparkSession, base: str) -> DataFrame:
+    rows = complaint_rows(spark, base)
+    scored = anomalies.detect_anomalies(rows, "day")
+    return anomalies.anomaly_drilldown(rows, scored, "day")
+
+
+# -------------------------------------------------------- text analytics
+
+
+def complaint_documents(spark: SparkSession, base: str) -> DataFrame:
+    return phrases.complaint_documents(analysed_frame(spark, base))
+
+
+def recurring_problems(spark: SparkSession, base: str) -> DataFrame:
+    return phrases.recurring_problems(complaint_documents(spark, base))
+
+
+def term_document_frequency(spark: SparkSession, base: str) -> DataFrame:
+    return phrases.term_document_frequency(complaint_documents(spark, base))
+
+
+def tfidf_term_weights(spark: SparkSession, base: str) -> DataFrame:
+    return phrases.tfidf_weights(complaint_documents(spark, base))
+
+
+def approx_recurring_phrases(spark: SparkSession, base: str) -> DataFrame:
+    return phrases.approx_recurring_phrases(complaint_documents(spark, base))
+
+
+def topic_label_from_terms(spark: SparkSession, base: str) -> DataFrame:
+    return phrases.topic_labels(store.topics(spark, base))
+
+
+def complaint_categories(spark: SparkSession, base: str) -> DataFrame:
+    return taxonomy.complaint_categories(store.feedback(spark, base))
