@@ -15,10 +15,14 @@ from feedlens.operators import (
     categories,
     dashboard,
     enrich,
+    evaluation,
     kpis,
+    model_runs,
     phrases,
     preprocess,
+    quality,
     segments,
+    split,
     taxonomy,
 )
 from feedlens.session import ensure_utc
@@ -278,3 +282,35 @@ def topic_label_from_terms(spark: SparkSession, base: str) -> DataFrame:
 
 def complaint_categories(spark: SparkSession, base: str) -> DataFrame:
     return taxonomy.complaint_categories(store.feedback(spark, base))
+
+
+# ------------------------------------------------- quality and evaluation
+
+
+def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
+    return quality.constraint_violations(
+        store.feedback(spark, base),
+        store.feedback_analysis(spark, base),
+        store.topics(spark, base),
+        store.model_runs(spark, base),
+    )
+
+
+def sentiment_confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return evaluation.confusion_matrix(evaluation.label_pairs(analysed_frame(spark, base)))
+
+
+def sentiment_classification_report(spark: SparkSession, base: str) -> DataFrame:
+    return evaluation.classification_report(sentiment_confusion_matrix(spark, base))
+
+
+def model_run_metrics(spark: SparkSession, base: str) -> DataFrame:
+    return model_runs.model_run_metrics(store.model_runs(spark, base))
+
+
+def latest_model_run(spark: SparkSession, base: str) -> DataFrame:
+    return model_runs.latest_model_run(store.model_runs(spark, base))
+
+
+def stratified_holdout_split(spark: SparkSession, base: str) -> DataFrame:
+    return split.stratified_split(split.labelled_rows(store.feedback(spark, base)))
