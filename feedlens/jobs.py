@@ -13,19 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.operators import (
     anomalies,
     categories,
+    clusters,
     dashboard,
     enrich,
     evaluation,
     kpis,
     model_runs,
+    narrative,
     phrases,
     preprocess,
+    pretrained,
     quality,
     segments,
+    sentiment,
     split,
     taxonomy,
+    topics,
 )
-from feedlens.session import ensure_utc
+from feedlens.plans import batch
+from feedlens.plans.tables import VersionedTables
+from feedlens.session import ensure_utc, scratch_path
 from feedlens.sources import ingest, store
 
 
@@ -314,3 +321,71 @@ def latest_model_run(spark: SparkSession, base: str) -> DataFrame:
 
 def stratified_holdout_split(spark: SparkSession, base: str) -> DataFrame:
     return split.stratified_split(split.labelled_rows(store.feedback(spark, base)))
+
+
+# ------------------------------------------------------------- narrative
+
+DEFAULT_QUESTION = "What changed last month?"
+
+
+def summarize_findings(spark: SparkSession, base: str) -> DataFrame:
+    return narrative.summarize_findings(analysed_frame(spark, base))
+
+
+def question_period(spark: SparkSession, base: str) -> DataFrame:
+    return narrative.question_period(analysed_frame(spark, base), DEFAULT_QUESTION)
+
+
+def answer_question(spark: SparkSession, base: str) -> DataFrame:
+    return narrative.answer_question(analysed_frame(spark, base), DEFAULT_QUESTION)
+
+
+def insight_context(spark: SparkSession, base: str) -> DataFrame:
+    return narrative.insight_context(analysed_frame(spark, base))
+
+
+# ----------------------------------------------------------------- models
+
+
+def train_sentiment_model(spark: SparkSession, base: str) -> DataFrame:
+    """Train, evaluate on the hold-out and refit; returns the run-log row."""
+    _, run = sentiment.train_and_evaluate(store.feedback(spark, base))
+    return run
+
+
+def sentiment_top_terms(spark: SparkSession, base: str) -> DataFrame:
+    labelled = sentiment.labelled_feedback(store.feedback(spark, base))
+    model = sentiment.fit(labelled)
+    rows = sentiment.top_terms(model, 15)
+    return spark.createDataFrame(rows, "label string, rank int, term string, coefficient double")
+
+
+def pretrained_sentiment_scoring(spark: SparkSession, base: str) -> DataFrame:
+    return pretrained.score_texts(store.feedback(spark, base).select("feedback_id", "clean_text"))
+
+
+def fit_complaint_topics(spark: SparkSession, base: str) -> DataFrame:
+    topic_table, _ = topics.fit_topics(complaint_documents(spark, base))
+    return topic_table
+
+
+def embedding_topic_clusters(spark: SparkSession, base: str) -> DataFrame:
+    topic_table, _ = clusters.cluster_topics(complaint_documents(spark, base))
+    return topic_table
+
+
+def build_feedback_analysis(spark: SparkSession, base: str) -> DataFrame:
+    return batch.build_analysis(store.feedback(spark, base))
+
+
+def feedback_batch_run(spark: SparkSession, base: str) -> DataFrame:
+    """The whole batch run over the landed lines into a fresh store folder."""
+    ensure_utc(spark)
+    root = scratch_path(spark, "feedback-store")
+    return batch.run_batch(
+        spark,
+        store.feedback_raw(spark, base),
+        VersionedTables(spark, f"{root}/tables"),
+        f"{root}/reports",
+        f"{root}/models",
+    )

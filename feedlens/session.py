@@ -9,6 +9,7 @@ storage; nothing is ever written to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,12 +27,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the cluster for checkpoints and scratch tables.
 
     Reads ``spark.checkpoint.dir`` (or the SparkContext checkpoint dir when it
-    was set programmatically).  Raises when neither is set: a job must not
-    silently fall back to executor-local disk.
+    was set programmatically).  When neither is set, a single-machine session
+    (``local[...]`` master, where driver and executors share one disk) gets a
+    fresh folder of its own; on a cluster the call raises instead, because a
+    machine-local folder is not visible to the other executors.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="feedlens-checkpoints-")
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder "
