@@ -34,6 +34,7 @@ from feedlens.plans import batch
 from feedlens.plans.tables import VersionedTables
 from feedlens.session import ensure_utc, scratch_path
 from feedlens.sources import ingest, store
+from feedlens.streaming import landing
 
 
 def analysed_frame(spark: SparkSession, base: str) -> DataFrame:
@@ -378,6 +379,65 @@ def build_feedback_analysis(spark: SparkSession, base: str) -> DataFrame:
     return batch.build_analysis(store.feedback(spark, base))
 
 
+def _landing(base: str) -> str:
+    return store.table_path(base, "feedback_raw")
+
+
+def stream_feedback_enrichment(spark: SparkSession, base: str) -> DataFrame:
+    """Run the enrichment stream over the landed lines until caught up."""
+    ensure_utc(spark)
+    root = scratch_path(spark, "stream-enrichment")
+    landing.enrichment_stream(spark, _landing(base), f"{root}/sink", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/sink")
+
+
+def stream_dedup_feedback(spark: SparkSession, base: str) -> DataFrame:
+    ensure_utc(spark)
+    root = scratch_path(spark, "stream-dedup")
+    landing.dedup_stream(spark, _landing(base), f"{root}/sink", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/sink")
+
+
+def _final_daily_counts(spark: SparkSession, base: str, emitted: DataFrame) -> DataFrame:
+    static = landing.daily_counts_batch(store.feedback_raw(spark, base))
+    return landing.close_open_days(emitted, static)
+
+
+def stream_daily_complaint_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Closed days from the stream, plus the days a finished input leaves open."""
+    ensure_utc(spark)
+    root = scratch_path(spark, "stream-daily")
+    counts = landing.daily_counts(landing.read_landing(spark, _landing(base)))
+    (
+        counts.writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start(f"{root}/sink")
+        .awaitTermination()
+    )
+    return _final_daily_counts(spark, base, spark.read.parquet(f"{root}/sink"))
+
+
+def stream_complaint_anomaly_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts raised batch by batch, plus those of days left open at the end."""
+    ensure_utc(spark)
+    root = scratch_path(spark, "stream-alerts")
+    landing.alert_stream(
+        spark, _landing(base), f"{root}/history", f"{root}/alerts", f"{root}/checkpoint"
+    ).awaitTermination()
+    schema = "region string, period date, complaints long, expected double, z_score double"
+    try:
+        streamed = spark.read.schema(schema).parquet(f"{root}/alerts").select(*landing.ALERT_COLUMNS)
+        history = spark.read.parquet(f"{root}/history").drop("batch")
+    except Exception:
+        streamed = spark.createDataFrame([], schema)
+        history = spark.createDataFrame([], "feedback_date date, region string, feedback_count long, complaints long")
+    final = landing.spike_alerts(_final_daily_counts(spark, base, history))
+    rest = final.join(streamed.select("region", "period"), ["region", "period"], "left_anti")
+    return streamed.unionByName(rest)
+
+
 def feedback_batch_run(spark: SparkSession, base: str) -> DataFrame:
     """The whole batch run over the landed lines into a fresh store folder."""
     ensure_utc(spark)
