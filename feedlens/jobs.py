@@ -201,17 +201,19 @@ def topic_examples(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_feedback_exports(spark: SparkSession, base: str) -> DataFrame:
     ensure_utc(spark)
-    return ingest.map_exports(store.feedback_raw(spark, base))
+    return ingest.map_exports(store.spread(store.feedback_raw(spark, base)))
 
 
 def ingest_product_reviews(spark: SparkSession, base: str) -> DataFrame:
     ensure_utc(spark)
-    return ingest.map_reviews(store.product_reviews(spark, base))
+    reviews = store.product_reviews(spark, base)
+    unit = ingest.epoch_unit(reviews)
+    return ingest.map_reviews(store.spread(ingest.row_identity(reviews)), unit)
 
 
 def ingest_support_tweets(spark: SparkSession, base: str) -> DataFrame:
     ensure_utc(spark)
-    return ingest.map_tweets(store.support_tweets(spark, base))
+    return ingest.map_tweets(store.spread(store.support_tweets(spark, base)))
 
 
 def unify_feedback_sources(spark: SparkSession, base: str) -> DataFrame:
@@ -265,7 +267,7 @@ def anomaly_drilldown(spark: SparkSession, base: str) -> DataFrame:
 
 
 def complaint_documents(spark: SparkSession, base: str) -> DataFrame:
-    return phrases.complaint_documents(analysed_frame(spark, base))
+    return store.spread(phrases.complaint_documents(analysed_frame(spark, base)))
 
 
 def recurring_problems(spark: SparkSession, base: str) -> DataFrame:
@@ -289,7 +291,7 @@ def topic_label_from_terms(spark: SparkSession, base: str) -> DataFrame:
 
 
 def complaint_categories(spark: SparkSession, base: str) -> DataFrame:
-    return taxonomy.complaint_categories(store.feedback(spark, base))
+    return taxonomy.complaint_categories(store.spread(store.feedback(spark, base)))
 
 
 # ------------------------------------------------- quality and evaluation
@@ -350,19 +352,20 @@ def insight_context(spark: SparkSession, base: str) -> DataFrame:
 
 def train_sentiment_model(spark: SparkSession, base: str) -> DataFrame:
     """Train, evaluate on the hold-out and refit; returns the run-log row."""
-    _, run = sentiment.train_and_evaluate(store.feedback(spark, base))
+    _, run = sentiment.train_and_evaluate(store.spread(store.feedback(spark, base)))
     return run
 
 
 def sentiment_top_terms(spark: SparkSession, base: str) -> DataFrame:
-    labelled = sentiment.labelled_feedback(store.feedback(spark, base))
+    labelled = sentiment.labelled_feedback(store.spread(store.feedback(spark, base)))
     model = sentiment.fit(labelled)
     rows = sentiment.top_terms(model, 15)
     return spark.createDataFrame(rows, "label string, rank int, term string, coefficient double")
 
 
 def pretrained_sentiment_scoring(spark: SparkSession, base: str) -> DataFrame:
-    return pretrained.score_texts(store.feedback(spark, base).select("feedback_id", "clean_text"))
+    feedback = store.spread(store.feedback(spark, base).select("feedback_id", "clean_text"))
+    return pretrained.score_texts(feedback)
 
 
 def fit_complaint_topics(spark: SparkSession, base: str) -> DataFrame:
@@ -376,7 +379,7 @@ def embedding_topic_clusters(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_feedback_analysis(spark: SparkSession, base: str) -> DataFrame:
-    return batch.build_analysis(store.feedback(spark, base))
+    return batch.build_analysis(store.spread(store.feedback(spark, base)))
 
 
 def _landing(base: str) -> str:

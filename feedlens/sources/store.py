@@ -23,6 +23,21 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it yields fewer splits than slots.
+
+    A Parquet file is split by row groups; a store of few large row groups
+    gives fewer scan tasks than cores, and the regex-heavy text work that
+    follows the scan would run on one core.  Only then is a round-robin
+    repartition added; a large store already scans in many splits and is
+    left untouched (no extra shuffle).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def feedback(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "feedback")
 

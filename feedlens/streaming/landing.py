@@ -63,13 +63,22 @@ def source_path(spark: SparkSession, path: str) -> str:
 def read_landing(
     spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Landed export lines as a stream, with the fixed landed-export schema."""
+    """Landed export lines as a stream, with the fixed landed-export schema.
+
+    A landing area is normally many files, read in parallel.  When the path
+    is one single file, each micro-batch is spread over all task slots, since
+    one file is read by as few tasks as it has row groups.
+    """
     reader = spark.readStream.schema(RAW_EXPORT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
         reader = reader.option("header", True).option("multiLine", True).option("escape", '"')
-    return reader.format(fmt).load(source_path(spark, path))
+    resolved = source_path(spark, path)
+    lines = reader.format(fmt).load(resolved)
+    if resolved != path:
+        lines = lines.repartition(spark.sparkContext.defaultParallelism)
+    return lines
 
 
 def typed_lines(lines: DataFrame) -> DataFrame:
