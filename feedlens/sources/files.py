@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 REQUIRED_COLUMNS = ("created_at", "text")
 
@@ -38,13 +38,28 @@ def read_landed(
     suffixes of the first path.
     """
     plist = [paths] if isinstance(paths, str) else list(paths)
+    if isinstance(schema, str):
+        schema = DataType.fromDDL(schema)
     if fmt is None:
         fmt = "json" if is_json_lines(plist[0]) else "csv"
     if fmt == "json":
         return spark.read.schema(schema).option("mode", "PERMISSIVE").json(plist)
     if fmt == "csv":
+        # CSV binds a schema by position, so the header decides the layout:
+        # known columns keep their declared type, unknown ones are text.
+        header = (
+            spark.read.option("header", True)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .csv(plist)
+            .columns
+        )
+        declared = {f.name: f for f in schema.fields}
+        layout = StructType(
+            [declared.get(name, StructField(name, StringType())) for name in header]
+        )
         return (
-            spark.read.schema(schema)
+            spark.read.schema(layout)
             .option("header", True)
             .option("multiLine", True)
             .option("escape", '"')
