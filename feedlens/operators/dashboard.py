@@ -85,24 +85,19 @@ SELECT * FROM (
 """
 
 
-def _label_dim(spark) -> DataFrame:
-    return spark.createDataFrame(
-        [(i, s) for i, s in enumerate(SENTIMENT_LABELS)], "pos int, sentiment string"
-    )
-
-
 def sentiment_distribution(sel: DataFrame) -> DataFrame:
     """Exactly three rows (negative, neutral, positive) with zero-filled counts."""
-    counts = sel.groupBy(F.col("sentiment_label").alias("sentiment")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    dim = F.broadcast(_label_dim(sel.sparkSession))
-    return (
-        dim.join(counts, "sentiment", "left")
-        .select("pos", "sentiment", F.coalesce("count", F.lit(0)).cast("long").alias("count"))
-        .orderBy("pos")
-        .drop("pos")
+    # One global aggregate with a conditional count per label: no join, and
+    # labels without rows come out as 0.
+    label = F.col("sentiment_label")
+    counts = sel.agg(*[count_if(label == s).alias(s) for s in SENTIMENT_LABELS])
+    cells = F.array(
+        *[
+            F.struct(F.lit(s).alias("sentiment"), F.coalesce(F.col(s), F.lit(0)).cast("long").alias("count"))
+            for s in SENTIMENT_LABELS
+        ]
     )
+    return counts.select(F.inline(cells))
 
 
 SENTIMENT_DISTRIBUTION_SQL = _WITH_E + """
