@@ -49,7 +49,7 @@ def map_exports(raw: DataFrame, limit: int | None = None) -> DataFrame:
     return src.select(
         "ingest_seq",
         "feedback_id",
-        parse_event_time("created_at").alias("created_at"),
+        parsed_once(parse_event_time("created_at")).alias("created_at"),
         "channel",
         "plan",
         "region",
@@ -59,6 +59,16 @@ def map_exports(raw: DataFrame, limit: int | None = None) -> DataFrame:
     )
 
 
+def parsed_once(value: F.Column) -> F.Column:
+    """Emit a costly per-row value through a one-element generator.
+
+    A filter on the result (e.g. ``created_at IS NOT NULL``) then stays above
+    the generator instead of being pushed below the projection with the
+    whole parsing expression copied into it.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def read_exports(
     spark: SparkSession,
     paths: str | Sequence[str],

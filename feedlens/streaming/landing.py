@@ -27,6 +27,7 @@ from feedlens.functions.ratings import parse_rating
 from feedlens.functions.timestamps import parse_event_time
 from feedlens.operators import anomalies
 from feedlens.operators.preprocess import enrich_rows, mask_and_measure, normalise_dimension
+from feedlens.sources.ingest import parsed_once
 from feedlens.schema import RAW_EXPORT_SCHEMA
 
 ENRICHED_COLUMNS = [
@@ -83,7 +84,7 @@ def read_landing(
 
 def typed_lines(lines: DataFrame) -> DataFrame:
     """Landed lines with event time and rating parsed (other columns kept)."""
-    return lines.withColumn("created_at", parse_event_time("created_at")).withColumn(
+    return lines.withColumn("created_at", parsed_once(parse_event_time("created_at"))).withColumn(
         "rating", parse_rating("rating")
     )
 
