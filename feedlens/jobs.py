@@ -43,6 +43,18 @@ def analysed_frame(spark: SparkSession, base: str) -> DataFrame:
     return enrich.analysed(store.feedback(spark, base), store.feedback_analysis(spark, base))
 
 
+def register_views(spark: SparkSession, base: str) -> None:
+    """Temporary views for SQL users: the stored tables plus ``feedback_full``.
+
+    ``spark.sql("SELECT ... FROM feedback_full WHERE feedback_date >= ...")``
+    then gets the same pushdown as the DataFrame operators.
+    """
+    ensure_utc(spark)
+    for name in store.STORED_TABLES + store.LANDED_TABLES:
+        store.read_table(spark, base, name).createOrReplaceTempView(name)
+    full_frame(spark, base).createOrReplaceTempView("feedback_full")
+
+
 def full_frame(spark: SparkSession, base: str) -> DataFrame:
     """The enriched feedback view (analysed rows plus topic label)."""
     ensure_utc(spark)

@@ -15,6 +15,7 @@ import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from feedlens.functions.ratings import parse_rating
@@ -117,14 +118,20 @@ def row_identity(df: DataFrame) -> DataFrame:
 
     For Parquet inputs the key is the file path hash plus the row index inside
     the file, which does not depend on how the scan is split into tasks.
+    Formats without a row index (JSON lines, CSV) fall back to the file path
+    hash plus the scan position, which is stable for the same files read
+    with the same split settings.
     """
     meta = F.col("_metadata")
-    key = F.concat(
-        F.lpad(F.hex(F.xxhash64(meta.getField("file_path"))), 16, "0"),
-        F.lit("-"),
-        meta.getField("row_index").cast("string"),
-    )
-    return df.withColumn("_row_key", key)
+    file_hash = F.lpad(F.hex(F.xxhash64(meta.getField("file_path"))), 16, "0")
+    try:
+        key = F.concat(file_hash, F.lit("-"), meta.getField("row_index").cast("string"))
+        keyed = df.withColumn("_row_key", key)
+        keyed.schema  # analysis fails here for sources without a row index
+        return keyed
+    except AnalysisException:
+        position = F.monotonically_increasing_id().cast("string")
+        return df.withColumn("_row_key", F.concat(file_hash, F.lit("-"), position))
 
 
 def map_reviews(reviews: DataFrame, unit: str | None = None, id_prefix: str = "RV") -> DataFrame:

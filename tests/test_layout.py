@@ -57,3 +57,11 @@ def test_embedding_cluster_laws(spark, sf0001):
     assert set(a.topic_id) <= set(t.topic_id) <= set(range(-1, 5))
     if -1 in set(t.topic_id):
         assert t.set_index("topic_id").loc[-1, "topic_label"] == "outliers"
+
+
+def test_sql_views(spark, sf001):
+    jobs.register_views(spark, sf001)
+    n = spark.sql("SELECT count(*) AS n FROM feedback_full WHERE channel = 'email'").first().n
+    assert n == jobs.full_frame(spark, sf001).filter(F.col("channel") == "email").count()
+    plan = physical_plan(spark.sql("SELECT feedback_id FROM feedback_full WHERE channel = 'email'"))
+    assert "EqualTo(channel,email)" in plan
