@@ -89,3 +89,17 @@ def test_split_small_classes(spark):
     got = split.stratified_split(df).toPandas()
     small = got[got.label == "neutral"]
     assert (small.side == "test").sum() == 1 and (small.side == "train").sum() == 4
+
+
+def test_split_is_exact_per_class(spark, sf001):
+    got = jobs.stratified_holdout_split(spark, sf001).toPandas()
+    for lab, g in got.groupby("label"):
+        assert (g.side == "test").sum() == round(0.2 * len(g))
+
+
+def test_split_tiny_classes(spark):
+    rows = [("a", "neutral"), ("b", "neutral"), ("c", "positive")] + [(f"n{i}", "negative") for i in range(7)]
+    got = split.stratified_split(spark.createDataFrame(rows, "feedback_id string, label string")).toPandas()
+    assert len(got) == 10 and got.feedback_id.is_unique
+    per = got.groupby("label").side.apply(lambda s: (s == "test").sum()).to_dict()
+    assert per == {"neutral": 0, "positive": 0, "negative": 1}
