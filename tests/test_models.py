@@ -28,6 +28,8 @@ def test_run_row_laws(trained, sf0001):
     f = pd.read_parquet(os.path.join(sf0001, "feedback.parquet"))
     rated = f[f.rating.notna()]
     assert run.n_train + run.n_test == len(rated)
+    labels = rated.rating.map(lambda r: "negative" if r <= 2 else "neutral" if r == 3 else "positive")
+    assert abs(run.n_test - sum(round(0.2 * n) for n in labels.value_counts())) <= 1
     assert run.model_name == "tfidf_logreg"
     assert run.run_id == run.run_at.strftime("%Y%m%d%H%M%S")
     metrics = json.loads(run.metrics_json)
