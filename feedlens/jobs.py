@@ -441,13 +441,8 @@ def stream_complaint_anomaly_alerts(spark: SparkSession, base: str) -> DataFrame
     landing.alert_stream(
         spark, _landing(base), f"{root}/history", f"{root}/alerts", f"{root}/checkpoint"
     ).awaitTermination()
-    schema = "region string, period date, complaints long, expected double, z_score double"
-    try:
-        streamed = spark.read.schema(schema).parquet(f"{root}/alerts").select(*landing.ALERT_COLUMNS)
-        history = spark.read.parquet(f"{root}/history").drop("batch")
-    except Exception:
-        streamed = spark.createDataFrame([], schema)
-        history = spark.createDataFrame([], "feedback_date date, region string, feedback_count long, complaints long")
+    streamed = landing.read_alerts(spark, f"{root}/alerts")
+    history = landing.read_history(spark, f"{root}/history")
     final = landing.spike_alerts(_final_daily_counts(spark, base, history))
     rest = final.join(streamed.select("region", "period"), ["region", "period"], "left_anti")
     return streamed.unionByName(rest)

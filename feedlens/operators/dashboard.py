@@ -282,7 +282,7 @@ ORDER BY created_at DESC, feedback_id LIMIT 1000
 
 def export_csv(frame: DataFrame, path: str) -> None:
     """Write a selection as CSV files with a header (one folder, many parts)."""
-    frame.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    frame.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
 
 
 def topic_examples(sel: DataFrame, label: str, n: int = 8) -> DataFrame:

@@ -18,9 +18,9 @@ def save_bucketed(df: DataFrame, table: str, key: str = "feedback_id", buckets:
     Use the same ``buckets`` for both sides of a join so matching buckets
     meet in one task.
     """
-    df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).format("parquet").saveAsTable(table)
+    df.write.mode("errorifexists").bucketBy(buckets, key).sortBy(key).format("parquet").saveAsTable(table)
 
 
 def save_by_month(df: DataFrame, path: str, month: str = "feedback_month") -> None:
     """Write ``df`` as Parquet folders per month, so date filters prune folders."""
-    df.repartition(month).write.mode("overwrite").partitionBy(month).parquet(path)
+    df.repartition(month).write.mode("errorifexists").partitionBy(month).parquet(path)

@@ -27,6 +27,7 @@ from feedlens.functions.ratings import parse_rating
 from feedlens.functions.timestamps import parse_event_time
 from feedlens.operators import anomalies
 from feedlens.operators.preprocess import enrich_rows, mask_and_measure, normalise_dimension
+from feedlens.plans.tables import AppendLog
 from feedlens.sources.ingest import parsed_once
 from feedlens.schema import RAW_EXPORT_SCHEMA
 
@@ -251,30 +252,50 @@ def spike_alerts(counts: DataFrame, window: int = 28, threshold: float = 3.0) ->
     return scored.filter(F.col("z_score") > threshold).select(*ALERT_COLUMNS)
 
 
+HISTORY_SCHEMA = "batch_id long, feedback_date date, region string, feedback_count long, complaints long"
+ALERT_LOG_SCHEMA = "batch_id long, region string, period date, complaints long, expected double, z_score double"
+
+
 def alert_batches(history: str, alerts: str, window: int = 28, threshold: float = 3.0):
     """A ``foreachBatch`` function: store closed day counts, append new alerts.
 
-    Batch ``b`` writes its counts to ``history/batch=b`` and its alerts to
-    ``alerts/batch=b`` with overwrite, so a batch replayed after a restart
-    replaces its own output instead of adding a second copy: no day is
-    alerted twice.  Alerts are raised only for the days closed in this batch,
-    scored against the whole stored history of their region.
+    Both outputs are append-only logs written once per batch id
+    (:class:`~feedlens.plans.tables.AppendLog`): a batch replayed after a
+    restart finds its parts committed and adds nothing, so no day is alerted
+    twice and nothing is overwritten.  Alerts are raised only for the days
+    closed in this batch, scored against the stored history of their region.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{history}/batch={batch_id}")
-        stored = spark.read.parquet(f"{history}/batch={batch_id}")
-        if stored.isEmpty():
+        tag = f"{batch_id:012d}"
+        hist_log, alert_log = AppendLog(spark, history), AppendLog(spark, alerts)
+        counts = batch.select(F.lit(batch_id).cast("long").alias("batch_id"), *COUNT_COLUMNS)
+        hist_log.append_once(counts, tag)
+        hist = hist_log.read(HISTORY_SCHEMA).filter(F.col("batch_id") <= batch_id)
+        new_keys = hist.filter(F.col("batch_id") == batch_id).select(
+            "region", F.col("feedback_date").alias("period")
+        )
+        if new_keys.isEmpty() or alert_log.done(tag):
             return
-        hist = spark.read.parquet(history).filter(F.col("batch") <= batch_id).drop("batch")
-        new_keys = stored.select("region", F.col("feedback_date").alias("period")).distinct()
-        fresh = spike_alerts(hist, window, threshold).join(new_keys, ["region", "period"], "left_semi")
-        fresh.write.mode("overwrite").parquet(f"{alerts}/batch={batch_id}")
+        fresh = spike_alerts(hist.drop("batch_id"), window, threshold).join(
+            new_keys.distinct(), ["region", "period"], "left_semi"
+        )
+        alert_log.append_once(fresh.select(F.lit(batch_id).cast("long").alias("batch_id"), *ALERT_COLUMNS), tag)
 
     return run
 
 
+def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
+    """All alerts committed by the alert stream."""
+    return AppendLog(spark, alerts).read(ALERT_LOG_SCHEMA).select(*ALERT_COLUMNS)
+
+
+def read_history(spark: SparkSession, history: str) -> DataFrame:
+    """All closed day counts committed by the alert stream."""
+    return AppendLog(spark, history).read(HISTORY_SCHEMA).select(*COUNT_COLUMNS)
+
+
 def alert_stream(spark: SparkSession, landing: str, history: str, alerts: str, checkpoint: str,
                  once: bool = True, lateness: dt.timedelta = dt.timedelta(days=2)) -> StreamingQuery:
     """Daily counts of closed days feeding per-batch spike alerts."""

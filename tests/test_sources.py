@@ -162,3 +162,16 @@ def test_search_is_literal_and_unicode_case_insensitive(spark):
     assert ids("STRASSE") == ["1"]
     assert ids("a.b") == ["2"] and ids("a?b") == []
     assert len(ids(None)) == 3
+
+
+def test_append_log_writes_each_tag_once(spark, scratch_dir):
+    from feedlens.plans.tables import AppendLog
+
+    log = AppendLog(spark, os.path.join(scratch_dir, "log"))
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    assert log.append_once(df, "b1") is True
+    assert log.append_once(df, "b1") is False
+    log.append_once(spark.createDataFrame([(3,)], "x int"), "b2")
+    # A part folder without its commit marker (an interrupted write) is ignored.
+    spark.createDataFrame([(99,)], "x int").write.parquet(os.path.join(scratch_dir, "log", "part-b3-x"))
+    assert sorted(r.x for r in log.read("x int").collect()) == [1, 2, 3]
