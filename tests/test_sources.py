@@ -158,7 +158,9 @@ def test_search_is_literal_and_unicode_case_insensitive(spark):
     for c in ["channel", "plan", "customer_segment", "complaint_category", "topic_label"]:
         df = df.withColumn(c, F.lit(None).cast("string"))
     df = df.withColumn("rating", F.lit(None).cast("int")).withColumn("sentiment_score", F.lit(0.0))
-    ids = lambda q: [r.feedback_id for r in dashboard.search_feedback_text(df, q).collect()]  # made-up helper
+    def ids(query):
+        return [r.feedback_id for r in dashboard.search_feedback_text(df, query).collect()]
+
     assert ids("STRASSE") == ["1"]
     assert ids("a.b") == ["2"] and ids("a?b") == []
     assert len(ids(None)) == 3
