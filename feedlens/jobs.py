@@ -192,6 +192,15 @@ def topic_counts_in_selection(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def topic_month_trend(spark: SparkSession, base: str) -> DataFrame:
+    return dashboard.topic_month_trend(dashboard.selection(full_frame(spark, base)))
+
+
+def repeat_contact_rate(spark: SparkSession, base: str) -> DataFrame:
+    ensure_utc(spark)
+    return quality.repeat_contact_rate(store.feedback_raw(spark, base))
+
+
 def search_feedback_text(spark: SparkSession, base: str) -> DataFrame:
     return dashboard.search_feedback_text(dashboard.selection(full_frame(spark, base)))
 

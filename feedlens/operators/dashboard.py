@@ -199,6 +199,29 @@ ORDER BY feedback_count DESC, t.topic_id
 """
 
 
+def topic_month_trend(sel: DataFrame) -> DataFrame:
+    """Complaints per (month, topic) of the selection, to follow topics over time."""
+    return (
+        sel.filter((F.col("is_complaint") == 1) & F.col("topic_id").isNotNull())
+        .groupBy("feedback_month", "topic_id")
+        .agg(
+            F.count(F.lit(1)).alias("complaints"),
+            F.max("topic_label").alias("topic_label"),
+            F.avg("sentiment_score").alias("avg_sentiment"),
+        )
+        .select("feedback_month", "topic_id", "topic_label", "complaints", "avg_sentiment")
+        .orderBy("feedback_month", F.col("complaints").desc(), "topic_id")
+    )
+
+
+TOPIC_MONTH_TREND_SQL = "WITH s AS (" + FEEDBACK_FULL_SQL + """)
+SELECT feedback_month, topic_id, max(topic_label) AS topic_label, count(*) AS complaints,
+       avg(sentiment_score)::DOUBLE AS avg_sentiment
+FROM s WHERE is_complaint = 1 AND topic_id IS NOT NULL
+GROUP BY feedback_month, topic_id ORDER BY feedback_month, complaints DESC, topic_id
+"""
+
+
 def topic_counts_in_selection(overview: DataFrame, sel: DataFrame) -> DataFrame:
     """Topic overview plus the number of selected rows carrying each topic label.
 

@@ -95,6 +95,43 @@ def constraint_violations(
     return reduce(DataFrame.unionByName, parts)
 
 
+def repeat_contact_rate(raw: DataFrame) -> DataFrame:
+    """How many identified customers sent feedback more than once, per month.
+
+    Landed lines with a customer reference are grouped per (arrival month,
+    customer) counting distinct feedback ids, so re-sent copies of one item
+    do not count as repeat contact; anonymous lines are left out.  The
+    per-customer aggregate is combined map-side, so a very active customer is
+    one buffer per task.
+    """
+    per_customer = (
+        raw.filter(F.col("client_ref").isNotNull())
+        .groupBy(F.date_format("received_at", "yyyy-MM").alias("month"), "client_ref")
+        .agg(F.count_distinct("feedback_id").alias("items"))
+    )
+    return (
+        per_customer.groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count(F.when(F.col("items") >= 2, 1)).alias("repeat_customers"),
+            F.sum("items").cast("long").alias("feedback_items"),
+        )
+        .withColumn("repeat_share", F.col("repeat_customers") * F.lit(100.0) / F.col("customers"))
+        .orderBy("month")
+    )
+
+
+REPEAT_CONTACT_RATE_SQL = """
+WITH c AS (SELECT strftime(received_at, '%Y-%m') AS month, client_ref,
+                  count(DISTINCT feedback_id) AS items
+           FROM feedback_raw WHERE client_ref IS NOT NULL GROUP BY 1, 2)
+SELECT month, count(*) AS customers, count(*) FILTER (WHERE items >= 2) AS repeat_customers,
+       sum(items)::BIGINT AS feedback_items,
+       100.0::DOUBLE * count(*) FILTER (WHERE items >= 2) / count(*) AS repeat_share
+FROM c GROUP BY month ORDER BY month
+"""
+
+
 def _not_null_sql(table: str, cols: list[str]) -> str:
     cond = " OR ".join(f"{c} IS NULL" for c in cols)
     return f"SELECT count(*) FILTER (WHERE {cond}) AS n FROM {table}"
