@@ -104,6 +104,95 @@ def read_source(
     return with_default_dimensions(df)
 
 
+def to_canonical(df: DataFrame, unit: str | None = None, id_prefix: str = "FB") -> DataFrame:
+    """Any mapped source frame onto the eight canonical columns.
+
+    * ``feedback_id`` is kept (as text) or, when absent, derived from the
+      line's position in its file (stable across reruns);
+    * a numeric ``created_at`` is an epoch in one unit for the whole input
+      (``unit`` or decided from its maximum), a text one is parsed in the
+      accepted forms, a timestamp is kept;
+    * ``rating`` becomes a number (junk to NULL), absent dimensions become
+      ``'unknown'`` and an absent rating NULL.
+    """
+    out = with_default_dimensions(require_columns(df))
+    if "feedback_id" not in out.columns:
+        keyed = row_identity(out)
+        out = keyed.withColumn("feedback_id", F.concat(F.lit(id_prefix), F.col("_row_key"))).drop("_row_key")
+    created = dict(out.dtypes)["created_at"]
+    if created in ("bigint", "int", "double", "float", "decimal", "smallint") or created.startswith("decimal"):
+        unit = unit or epoch_unit(out, "created_at")
+        ts = epoch_to_timestamp("created_at", unit)
+    elif created.startswith("timestamp"):
+        ts = F.col("created_at")
+    else:
+        ts = parse_event_time(F.col("created_at").cast("string"))
+    rating = dict(out.dtypes)["rating"]
+    rating_col = (
+        F.col("rating").cast("double")
+        if rating in ("double", "float", "int", "bigint", "smallint")
+        else parse_rating(F.col("rating").cast("string"))
+    )
+    return out.select(
+        F.col("feedback_id").cast("string").alias("feedback_id"),
+        parsed_once(ts).alias("created_at"),
+        "channel",
+        "plan",
+        "region",
+        "customer_segment",
+        rating_col.alias("rating"),
+        F.col("text").cast("string").alias("text"),
+    )
+
+
+def load_source(
+    spark: SparkSession,
+    source: str,
+    path: str | Sequence[str],
+    schema=None,
+    column_map: Mapping[str, str] | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """Canonical rows from a named source kind.
+
+    ``source`` is ``'file'`` (CSV or JSON lines by suffix, gzip included,
+    read with ``schema``), ``'csv'``, ``'json'`` or ``'parquet'`` (a stored
+    table).  ``limit`` keeps the first lines of the input only.
+    """
+    if not path:
+        raise ValueError("a path is needed for a file or table source")
+    if source in ("file", "csv", "json"):
+        if schema is None:
+            raise ValueError("file sources are read with an explicit schema")
+        fmt = None if source == "file" else source
+        df = read_landed(spark, path, schema, fmt)
+    elif source == "parquet":
+        df = spark.read.parquet(*([path] if isinstance(path, str) else list(path)))
+    else:
+        raise ValueError(f"unknown source kind {source!r}; use file, csv, json or parquet")
+    df = apply_column_map(df, column_map)
+    if limit is not None:
+        df = first_lines(df, limit)
+    return to_canonical(df)
+
+
+def first_lines(df: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` lines of a file scan in file order (a bounded top-k).
+
+    Ordered by file and row index where the format has one, otherwise by the
+    scan position.
+    """
+    meta = F.col("_metadata")
+    try:
+        keyed = df.withColumn("_f", meta.getField("file_path")).withColumn(
+            "_i", meta.getField("row_index")
+        )
+        keyed.schema  # analysis fails here for sources without a row index
+    except AnalysisException:
+        keyed = df.withColumn("_f", F.lit("")).withColumn("_i", F.monotonically_increasing_id())
+    return keyed.orderBy("_f", "_i").limit(n).drop("_f", "_i")
+
+
 def epoch_unit(df: DataFrame, column: str = "timestamp") -> str:
     """'ms' if the largest value of ``column`` exceeds 1e11, else 's'.
 
@@ -124,14 +213,20 @@ def row_identity(df: DataFrame) -> DataFrame:
     """
     meta = F.col("_metadata")
     file_hash = F.lpad(F.hex(F.xxhash64(meta.getField("file_path"))), 16, "0")
-    try:
-        key = F.concat(file_hash, F.lit("-"), meta.getField("row_index").cast("string"))
-        keyed = df.withColumn("_row_key", key)
-        keyed.schema  # analysis fails here for sources without a row index
-        return keyed
-    except AnalysisException:
-        position = F.monotonically_increasing_id().cast("string")
-        return df.withColumn("_row_key", F.concat(file_hash, F.lit("-"), position))
+    position = F.monotonically_increasing_id().cast("string")
+    candidates = [
+        F.concat(file_hash, F.lit("-"), meta.getField("row_index").cast("string")),
+        F.concat(file_hash, F.lit("-"), position),
+        position,  # in-memory frames: no file metadata at all
+    ]
+    for key in candidates:
+        try:
+            keyed = df.withColumn("_row_key", key)
+            keyed.schema  # analysis fails here when the metadata field is missing
+            return keyed
+        except AnalysisException:
+            continue
+    raise AssertionError("unreachable: the scan position is always available")
 
 
 def map_reviews(reviews: DataFrame, unit: str | None = None, id_prefix: str = "RV") -> DataFrame:

@@ -177,3 +177,33 @@ def test_append_log_writes_each_tag_once(spark, scratch_dir):
     # A part folder without its commit marker (an interrupted write) is ignored.
     spark.createDataFrame([(99,)], "x int").write.parquet(os.path.join(scratch_dir, "log", "part-b3-x"))
     assert sorted(r.x for r in log.read("x int").collect()) == [1, 2, 3]
+
+
+def test_load_source_canonical_mapping(spark, scratch_dir):
+    # Made-up tweet export: ids with leading zeros, tweet-style dates, no rating.
+    path = os.path.join(scratch_dir, "tweets.csv")
+    with open(path, "w") as fh:
+        fh.write("tweet_id,created_at,body\n")
+        fh.write("0012,Tue Oct 31 22:10:47 +0000 2017,first\n")
+        fh.write("0013,Tue Oct 31 23:10:47 +0000 2017,second\n")
+        fh.write("0014,not a date,third\n")
+    df = ingest.load_source(
+        spark, "file", path, "tweet_id string, created_at string, body string",
+        column_map={"tweet_id": "feedback_id", "body": "text"}, limit=2,
+    )
+    rows = df.orderBy("feedback_id").collect()
+    assert [r.feedback_id for r in rows] == ["0012", "0013"]
+    assert rows[0].created_at == dt.datetime(2017, 10, 31, 22, 10, 47)
+    assert rows[0].rating is None and rows[0].region == "unknown"
+    with pytest.raises(ValueError):
+        ingest.load_source(spark, "sample", path)
+
+
+def test_to_canonical_epochs_and_missing_ids(spark):
+    df = spark.createDataFrame(
+        [(1_700_000_000_000, "a", 4.0), (1_700_000_100_000, "b", None)],
+        "created_at long, text string, rating double",
+    )
+    rows = ingest.to_canonical(df).orderBy("created_at").collect()
+    assert rows[0].created_at == dt.datetime(2023, 11, 14, 22, 13, 20)
+    assert len({r.feedback_id for r in rows}) == 2
