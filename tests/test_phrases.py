@@ -194,3 +194,17 @@ def test_taxonomy_on_store(spark, sf001):
     exp = {i: _python_category(t) for i, t in zip(f.feedback_id, f.clean_text)}
     got = {r.feedback_id: r.complaint_category for r in jobs.complaint_categories(spark, sf001).collect()}
     assert got == exp
+
+
+def test_recurring_problems_grows_the_prefix(spark):
+    # Made-up complaints where every frequent phrase shares the word "signal",
+    # so the pruning walk needs far more than the first prefix of phrases.
+    rows = []
+    for i in range(60):
+        rows.append((f"a{i}", f"signal lost w{i % 30} again signal weak w{i % 30}"))
+        rows.append((f"b{i}", f"bill wrong z{i % 4} refund late z{i % 4} app crash y{i % 3}"))
+    docs = spark.createDataFrame(rows, "feedback_id string, clean_text string")
+    small = phrases.recurring_problems(docs, top_n=5, stop_words=[], first_prefix=2).collect()
+    large = phrases.recurring_problems(docs, top_n=5, stop_words=[], first_prefix=100000).collect()
+    assert small == large and len(small) == 5
+    assert small[0].phrase.split(" ")[0] in {"again", "signal"}
