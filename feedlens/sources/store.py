@@ -32,10 +32,13 @@ def spread(df: DataFrame) -> DataFrame:
     repartition added; a large store already scans in many splits and is
     left untouched (no extra shuffle).
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (e.g. Spark Connect) keep the scan as is.
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def feedback(spark: SparkSession, base: str) -> DataFrame:
