@@ -279,9 +279,7 @@ def complaint_anomalies_by_region(spark: SparkSession, base: str) -> DataFrame:
 
 
 def anomaly_drilldown(spark: SparkSession, base: str) -> DataFrame:
-    rows = complaint_rows(spark, base)
-    scored = anomalies.detect_anomalies(rows, "day")
-    return anomalies.anomaly_drilldown(rows, scored, "day")
+    return anomalies.anomaly_drilldown(complaint_rows(spark, base), "day")
 
 
 # -------------------------------------------------------- text analytics
