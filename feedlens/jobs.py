@@ -69,22 +69,27 @@ def full_frame(spark: SparkSession, base: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Headline KPIs in percent: volume, mean rating, CSAT, NPS over rated rows, negative and complaint share, mean sentiment."""
     return kpis.kpi_summary(analysed_frame(spark, base))
 
 
 def monthly_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Per month: volume, mean rating, mean sentiment, complaints and NPS over rated rows."""
     return kpis.monthly_trend(analysed_frame(spark, base))
 
 
 def kpi_overview(spark: SparkSession, base: str) -> DataFrame:
+    """Store KPIs as fractions with NPS over all rows (NULL groups in the divisor)."""
     return kpis.kpi_overview(analysed_frame(spark, base))
 
 
 def monthly_trend_store(spark: SparkSession, base: str) -> DataFrame:
+    """Per month of the store: volume, means, complaints and NPS over all rows."""
     return kpis.monthly_trend_store(analysed_frame(spark, base))
 
 
 def kpi_month_delta(spark: SparkSession, base: str) -> DataFrame:
+    """Change of mean rating, CSAT, NPS and negative share between the last two months present."""
     return kpis.kpi_month_delta(dashboard.selection(full_frame(spark, base)))
 
 
@@ -92,22 +97,27 @@ def kpi_month_delta(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """Complaint drivers: complaints, mean rating and percent of all complaints per category."""
     return categories.category_breakdown(analysed_frame(spark, base))
 
 
 def complaints_by_category(spark: SparkSession, base: str) -> DataFrame:
+    """Complaint count and mean rating per stored complaint category."""
     return categories.complaints_by_category(analysed_frame(spark, base))
 
 
 def category_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Complaint counts per (month, category) that occurs."""
     return categories.category_by_month(analysed_frame(spark, base))
 
 
 def category_month_over_month(spark: SparkSession, base: str) -> DataFrame:
+    """Complaints per category in the last two months present, with percent change."""
     return categories.category_month_over_month(analysed_frame(spark, base))
 
 
 def category_month_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Complaints per category x month as a full zero-filled grid."""
     return categories.category_month_matrix(dashboard.selection(full_frame(spark, base)))
 
 
@@ -115,38 +125,47 @@ def category_month_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 
 def segment_table(spark: SparkSession, base: str) -> DataFrame:
+    """Volume, mean rating, negative percent and NPS per customer segment, least satisfied first."""
     return segments.segment_table(analysed_frame(spark, base))
 
 
 def segment_satisfaction(spark: SparkSession, base: str) -> DataFrame:
+    """Satisfaction per (segment, plan) with fractions and NPS over all rows."""
     return segments.segment_satisfaction(analysed_frame(spark, base))
 
 
 def channel_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Feedback counts per (channel, sentiment label)."""
     return segments.channel_sentiment(analysed_frame(spark, base))
 
 
 def complaint_share_channel_month(spark: SparkSession, base: str) -> DataFrame:
+    """Percent of feedback that is a complaint, per month and channel."""
     return segments.complaint_share_channel_month(analysed_frame(spark, base))
 
 
 def complaint_rating_by_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Mean rating of complaints versus other feedback per plan."""
     return segments.complaint_rating_by_plan(analysed_frame(spark, base))
 
 
 def negative_vs_churn_risk(spark: SparkSession, base: str) -> DataFrame:
+    """2x2 counts of churn-risk segment vs negative sentiment and their correlation."""
     return segments.negative_vs_segment(analysed_frame(spark, base), "churn_risk")
 
 
 def region_nps_drop(spark: SparkSession, base: str) -> DataFrame:
+    """The ten regions whose NPS fell most between the last two months present."""
     return segments.region_nps_drop(analysed_frame(spark, base))
 
 
 def rating_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Histogram of stored ratings with share and rating-derived label."""
     return segments.rating_distribution(store.feedback(spark, base))
 
 
 def nps_mix_by_dimension(spark: SparkSession, base: str) -> DataFrame:
+    """Percent of promoters, passives and detractors per customer segment."""
     return segments.nps_mix_by_dimension(dashboard.selection(full_frame(spark, base)))
 
 
@@ -154,38 +173,47 @@ def nps_mix_by_dimension(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feedback_full(spark: SparkSession, base: str) -> DataFrame:
+    """The enriched feedback view: stored feedback, its analysis and topic label."""
     return full_frame(spark, base)
 
 
 def dashboard_selection(spark: SparkSession, base: str) -> DataFrame:
+    """The enriched view narrowed by the (default: empty) dashboard filters."""
     return dashboard.selection(full_frame(spark, base))
 
 
 def filter_options(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct values of each dimension plus first and last feedback date."""
     return dashboard.filter_options(analysed_frame(spark, base))
 
 
 def sentiment_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Negative, neutral and positive counts of the selection, always three rows."""
     return dashboard.sentiment_distribution(dashboard.selection(full_frame(spark, base)))
 
 
 def channel_sentiment_share(spark: SparkSession, base: str) -> DataFrame:
+    """Count and percent of each sentiment label per channel."""
     return dashboard.channel_sentiment_share(dashboard.selection(full_frame(spark, base)))
 
 
 def weekly_sentiment_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Feedback volume per Monday week and sentiment label."""
     return dashboard.weekly_sentiment_volume(dashboard.selection(full_frame(spark, base)))
 
 
 def daily_complaints(spark: SparkSession, base: str) -> DataFrame:
+    """Feedback and complaint counts per day present."""
     return dashboard.daily_complaints(analysed_frame(spark, base))
 
 
 def topic_overview(spark: SparkSession, base: str) -> DataFrame:
+    """Every topic with assigned analysis rows, mean sentiment and negative fraction."""
     return dashboard.topic_overview(store.topics(spark, base), store.feedback_analysis(spark, base))
 
 
 def topic_counts_in_selection(spark: SparkSession, base: str) -> DataFrame:
+    """Topic overview plus the selected rows carrying each topic label."""
     overview = topic_overview(spark, base)
     return dashboard.topic_counts_in_selection(
         overview, dashboard.selection(full_frame(spark, base))
@@ -193,19 +221,23 @@ def topic_counts_in_selection(spark: SparkSession, base: str) -> DataFrame:
 
 
 def topic_month_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Complaints and mean sentiment per month and complaint topic."""
     return dashboard.topic_month_trend(dashboard.selection(full_frame(spark, base)))
 
 
 def repeat_contact_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Per arrival month, identified customers and the share who wrote more than once."""
     ensure_utc(spark)
     return quality.repeat_contact_rate(store.feedback_raw(spark, base))
 
 
 def search_feedback_text(spark: SparkSession, base: str) -> DataFrame:
+    """Explorer: the newest 1000 selected rows (no text query by default)."""
     return dashboard.search_feedback_text(dashboard.selection(full_frame(spark, base)))
 
 
 def negative_examples_for_month(spark: SparkSession, base: str) -> DataFrame:
+    """The five most negative texts of the latest month."""
     return dashboard.negative_examples_for_month(analysed_frame(spark, base))
 
 
@@ -221,11 +253,13 @@ def topic_examples(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_feedback_exports(spark: SparkSession, base: str) -> DataFrame:
+    """Landed export lines mapped onto canonical columns with typed time and rating."""
     ensure_utc(spark)
     return ingest.map_exports(store.spread(store.feedback_raw(spark, base)))
 
 
 def ingest_product_reviews(spark: SparkSession, base: str) -> DataFrame:
+    """Review dump lines mapped onto canonical rows with epoch times and stable ids."""
     ensure_utc(spark)
     reviews = store.product_reviews(spark, base)
     unit = ingest.epoch_unit(reviews)
@@ -233,11 +267,13 @@ def ingest_product_reviews(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_support_tweets(spark: SparkSession, base: str) -> DataFrame:
+    """Inbound tweets to the operator accounts mapped onto canonical rows."""
     ensure_utc(spark)
     return ingest.map_tweets(store.spread(store.support_tweets(spark, base)))
 
 
 def unify_feedback_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Canonical rows of all three sources stacked and tagged by source."""
     return ingest.unify_sources(
         ingest_feedback_exports(spark, base),
         ingest_product_reviews(spark, base),
@@ -246,15 +282,18 @@ def unify_feedback_sources(spark: SparkSession, base: str) -> DataFrame:
 
 
 def preprocess_feedback(spark: SparkSession, base: str) -> DataFrame:
+    """Landed lines validated, masked, de-duplicated and enriched into cleaned rows."""
     return preprocess.preprocess(ingest_feedback_exports(spark, base))
 
 
 def upsert_feedback_store(spark: SparkSession, base: str) -> DataFrame:
+    """The stored feedback table after merging the cleaned landed batch."""
     accepted, _ = preprocess.split_batch(preprocess_feedback(spark, base))
     return preprocess.merge_feedback(store.feedback(spark, base), accepted)
 
 
 def data_quality_profile(spark: SparkSession, base: str) -> DataFrame:
+    """One-row profile of landed lines and of what cleaning removed."""
     canonical = ingest_feedback_exports(spark, base)
     return preprocess.quality_profile(canonical, preprocess.preprocess(canonical))
 
@@ -267,18 +306,22 @@ def complaint_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def complaint_anomalies_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily complaint counts with robust rolling baseline, z-score and flag."""
     return anomalies.detect_anomalies(complaint_rows(spark, base), "day")
 
 
 def complaint_anomalies_weekly(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly (Sunday-labelled) complaint counts with robust z-scores."""
     return anomalies.detect_anomalies(complaint_rows(spark, base), "week")
 
 
 def complaint_anomalies_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """The daily anomaly rule on each region's own series."""
     return anomalies.detect_anomalies(complaint_rows(spark, base), "day", by=["region"])
 
 
 def anomaly_drilldown(spark: SparkSession, base: str) -> DataFrame:
+    """Top categories and regions of the five strongest daily spikes."""
     return anomalies.anomaly_drilldown(complaint_rows(spark, base), "day")
 
 
@@ -290,26 +333,32 @@ def complaint_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recurring_problems(spark: SparkSession, base: str) -> DataFrame:
+    """The most mentioned two- and three-word complaint phrases, overlaps pruned."""
     return phrases.recurring_problems(complaint_documents(spark, base))
 
 
 def term_document_frequency(spark: SparkSession, base: str) -> DataFrame:
+    """Pruned complaint vocabulary of word 1- and 2-grams with counts."""
     return phrases.term_document_frequency(complaint_documents(spark, base))
 
 
 def tfidf_term_weights(spark: SparkSession, base: str) -> DataFrame:
+    """Long-form L2-normalised tf-idf weights per complaint and term."""
     return phrases.tfidf_weights(complaint_documents(spark, base))
 
 
 def approx_recurring_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """Frequent complaint phrases with error-bounded counts."""
     return phrases.approx_recurring_phrases(complaint_documents(spark, base))
 
 
 def topic_label_from_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Readable label per topic from its ranked terms."""
     return phrases.topic_labels(store.topics(spark, base))
 
 
 def complaint_categories(spark: SparkSession, base: str) -> DataFrame:
+    """Keyword-taxonomy category of every stored feedback text."""
     return taxonomy.complaint_categories(store.spread(store.feedback(spark, base)))
 
 
@@ -317,6 +366,7 @@ def complaint_categories(spark: SparkSession, base: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Rows breaking the store's keys, references, rating check and not-null rules."""
     return quality.constraint_violations(
         store.feedback(spark, base),
         store.feedback_analysis(spark, base),
@@ -326,22 +376,27 @@ def constraint_violations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sentiment_confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Stored labels vs rating-derived labels as a 3x3 count grid."""
     return evaluation.confusion_matrix(evaluation.label_pairs(analysed_frame(spark, base)))
 
 
 def sentiment_classification_report(spark: SparkSession, base: str) -> DataFrame:
+    """Precision, recall, F1 and support per class with averages."""
     return evaluation.classification_report(sentiment_confusion_matrix(spark, base))
 
 
 def model_run_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """The stored evaluation JSON of each model run, one row per report entry."""
     return model_runs.model_run_metrics(store.model_runs(spark, base))
 
 
 def latest_model_run(spark: SparkSession, base: str) -> DataFrame:
+    """The model run with the greatest run time."""
     return model_runs.latest_model_run(store.model_runs(spark, base))
 
 
 def stratified_holdout_split(spark: SparkSession, base: str) -> DataFrame:
+    """Exactly stratified 80/20 train/test sides of the rated feedback."""
     return split.stratified_split(split.labelled_rows(store.feedback(spark, base)))
 
 
@@ -351,18 +406,22 @@ DEFAULT_QUESTION = "What changed last month?"
 
 
 def summarize_findings(spark: SparkSession, base: str) -> DataFrame:
+    """The written findings of the analysed feedback."""
     return narrative.summarize_findings(analysed_frame(spark, base))
 
 
 def question_period(spark: SparkSession, base: str) -> DataFrame:
+    """The period a default question asks about and the rows in scope."""
     return narrative.question_period(analysed_frame(spark, base), DEFAULT_QUESTION)
 
 
 def answer_question(spark: SparkSession, base: str) -> DataFrame:
+    """Rule-based answer to a default question (findings of its period)."""
     return narrative.answer_question(analysed_frame(spark, base), DEFAULT_QUESTION)
 
 
 def insight_context(spark: SparkSession, base: str) -> DataFrame:
+    """Text context sections for an assistant question."""
     return narrative.insight_context(analysed_frame(spark, base))
 
 
@@ -376,6 +435,7 @@ def train_sentiment_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sentiment_top_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Highest-coefficient terms per sentiment class of a fitted model."""
     labelled = sentiment.labelled_feedback(store.spread(store.feedback(spark, base)))
     model = sentiment.fit(labelled)
     rows = sentiment.top_terms(model, 15)
@@ -383,21 +443,25 @@ def sentiment_top_terms(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pretrained_sentiment_scoring(spark: SparkSession, base: str) -> DataFrame:
+    """Sentiment of stored texts from the pluggable pretrained scorer."""
     feedback = store.spread(store.feedback(spark, base).select("feedback_id", "clean_text"))
     return pretrained.score_texts(feedback)
 
 
 def fit_complaint_topics(spark: SparkSession, base: str) -> DataFrame:
+    """Complaint topics from distributed NMF on complaint tf-idf."""
     topic_table, _ = topics.fit_topics(complaint_documents(spark, base))
     return topic_table
 
 
 def embedding_topic_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Complaint clusters from text embeddings with outliers and distinctive terms."""
     topic_table, _ = clusters.cluster_topics(complaint_documents(spark, base))
     return topic_table
 
 
 def build_feedback_analysis(spark: SparkSession, base: str) -> DataFrame:
+    """The per-row analysis table: sentiment, complaint flag, category, topic."""
     return batch.build_analysis(store.spread(store.feedback(spark, base)))
 
 
@@ -414,6 +478,7 @@ def stream_feedback_enrichment(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_dedup_feedback(spark: SparkSession, base: str) -> DataFrame:
+    """Landed lines kept by the streaming de-dup with a 7-day horizon."""
     ensure_utc(spark)
     root = scratch_path(spark, "stream-dedup")
     landing.dedup_stream(spark, _landing(base), f"{root}/sink", f"{root}/checkpoint").awaitTermination()
