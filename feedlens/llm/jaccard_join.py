@@ -28,7 +28,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.links import components
@@ -205,6 +205,17 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     )
 
 
+def one_per_component(docs: DataFrame) -> DataFrame:
+    """``docs`` without those that are similar to one with a smaller id.
+
+    Repeated rows stay once; rows without an id all stay.
+    """
+    first = jaccard_components(docs).where("component_id = doc_id").select("doc_id").distinct()
+    again = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0)))
+    kept = docs.join(first, "doc_id", "left_semi").withColumn("again", again).where("again = 1")
+    return kept.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+
+
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Component of similar documents for every document of the store."""
     return jaccard_components(spark.read.parquet(f"{base}/documents.parquet"))

@@ -185,6 +185,15 @@ def learn_from_documents(docs: DataFrame) -> CodeModel | None:
     return learn(docs.where(F.col("doc_id").isNotNull() & ~held_out()))
 
 
+def documents_in_known_languages(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, lang) whose language is recognised, with all their columns.
+
+    Unknown ones go, and ambiguous ones of which no language has half the score.
+    """
+    found = identify(docs, learn_from_documents(docs))
+    return found.where(f"lang_pred <> '{UNKNOWN}' and not (ambiguous and score < 0.5)").select(*docs.columns)
+
+
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """Predicted language of every document of the store."""
     docs = spark.read.parquet(f"{base}/documents.parquet")

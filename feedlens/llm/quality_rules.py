@@ -160,6 +160,12 @@ def judge(
     )
 
 
+def good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the default rules keep, with all their columns."""
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), "text")
+    return judge(whole, id_col="row").where("kept").select("doc_id.*")
+
+
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """The verdict of the default rule table on every document of the store."""
     judged = judge(spark.read.parquet(f"{base}/documents.parquet"))

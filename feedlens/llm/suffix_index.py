@@ -28,6 +28,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -328,6 +329,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     return by_batch(batched).cogroup(by_batch(matches)).applyInArrow(_cut, schema)
 
 
+@F.pandas_udf("string")
+def readable(kept: pd.Series) -> pd.Series:
+    """Bytes as text, without characters that a cut has split."""
+    return kept.map(lambda content: content.decode("utf-8", "ignore"))
+
+
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``, all columns and rows kept."""
+    rest = F.when(F.col("text").isNotNull(), readable("kept"))
+    return remove_repeats(docs).withColumn("text", rest).select(*docs.columns)
+
+
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
     """What is removed from every document of the store, and a digest of the rest."""
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
