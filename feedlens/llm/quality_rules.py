@@ -146,9 +146,10 @@ def judge(
         F.when(core == "", F.array().cast("array<string>")).otherwise(F.split(core, _GAP_RUN)).alias("words"),
         F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(_GAPS)) != "").alias("lines"),
     )
-    measured = parts.select(
-        "doc_id", *(c.alias(n) for n, c in _measures(F.col("text"), F.col("words"), F.col("lines")).items())
-    )
+    counts = _measures(F.col("text"), F.col("words"), F.col("lines"))
+    # A one-row generator: filters on the verdict aren't pushed below it, which
+    # would evaluate the measures once more for every rule.
+    measured = parts.select("doc_id", F.inline(F.array(F.struct(*(c.alias(n) for n, c in counts.items())))))
     base = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )

@@ -329,14 +329,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     return by_batch(batched).cogroup(by_batch(matches)).applyInArrow(_cut, schema)
 
 
-@F.pandas_udf("string")
-def readable(kept: pd.Series) -> pd.Series:
-    """Bytes as text, without characters that a cut has split."""
-    return kept.map(lambda content: content.decode("utf-8", "ignore"))
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``, all columns and rows kept.
+
+    Characters that a cut has split go as a whole.
+    """
 
+    @F.pandas_udf("string")
+    def readable(kept: pd.Series) -> pd.Series:
+        return kept.map(lambda content: content.decode("utf-8", "ignore"))
 
-def cut_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut out of ``text``, all columns and rows kept."""
     rest = F.when(F.col("text").isNotNull(), readable("kept"))
     return remove_repeats(docs).withColumn("text", rest).select(*docs.columns)
 
