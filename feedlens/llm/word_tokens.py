@@ -8,6 +8,7 @@ their words, so each worker remembers the ids of the parts it has seen.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -16,8 +17,8 @@ from tokenizers import Tokenizer
 #: Environment variable that names the folder of tokenizer files.
 TOKENIZER_DIR = "TOKENIZER_DIR"
 WORD_BPE = "word_bpe_49k.json"
-#: Remembered parts per worker process; the memory starts anew beyond it.
-REMEMBERED = 400_000
+#: Parts in each of the two halves of a worker's memory.
+REMEMBERED = 500_000
 _ID = np.dtype("<u4")
 
 
@@ -26,32 +27,56 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ[TOKENIZER_DIR], name)
 
 
+def _byte_letters() -> dict[int, str]:
+    """The printable character by which byte-level vocabularies write each byte."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    moved = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(moved)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
 class WordIds(dict):
-    """Ids of space-free text parts as little-endian 32-bit bytes."""
+    """Ids of space-free text parts as little-endian 32-bit bytes.
+
+    When the memory is full it becomes the older half, from which parts still
+    in use move over, so common words are never encoded again.
+    """
 
     def __init__(self, path: str):
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, part: str) -> bytes:
+        ids = self.older.get(part)
+        if ids is None:
+            ids = self._find(part)
         if len(self) > REMEMBERED:
+            self.older = dict(self)
             self.clear()
             self[""] = b""
-        # "Word," has the ids of "word" and ",": look up the more common forms.
-        if part.isascii():
-            low = part.lower()
-            if low[-1] in ".,;:!?" and low[-2:-1].isalnum():
-                ids = self[low[:-1]] + self[low[-1]]
-            elif low != part:
-                ids = self[low]
-            else:
-                ids = self._encode(part)
-        else:
-            ids = self._encode(part)
         self[part] = ids
         return ids
 
+    def _find(self, part: str) -> bytes:
+        # Below U+0130, lower case is one letter for one and composed already.
+        if max(part) >= "\u0130":
+            return self._encode(part)
+        low = part.lower()
+        # "Word," has the ids of "word" and ",": look up the more common forms.
+        if low[-1] in ".,;:!?" and low[-2:-1].isalpha():
+            return self[low[:-1]] + self[low[-1]]
+        if low != part:
+            return self[low]
+        if low.isalpha():
+            letters = low if low.isascii() else "".join([_BYTE_LETTERS[b] for b in low.encode()])
+            return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        return self._encode(part)
+
     def _encode(self, part: str) -> bytes:
         return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, _ID).tobytes()
 
