@@ -339,8 +339,11 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     def readable(kept: pd.Series) -> pd.Series:
         return kept.map(lambda content: content.decode("utf-8", "ignore"))
 
+    # Numbered names, so that no column can clash with those that are added.
+    others = {c: f"other_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    cut = remove_repeats(docs.withColumnsRenamed(others))
     rest = F.when(F.col("text").isNotNull(), readable("kept"))
-    return remove_repeats(docs).withColumn("text", rest).select(*docs.columns)
+    return cut.select(*(F.col(others.get(c, c)).alias(c) if c != "text" else rest.alias("text") for c in docs.columns))
 
 
 def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
