@@ -82,8 +82,7 @@ def remove_stop_words(toks: Column, stop_words: list[str]) -> Column:
     """Drop stop words from a token array, keeping order and repeats."""
     if not stop_words:
         return toks
-    stop = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-    return F.filter(toks, lambda t: ~F.array_contains(stop, t))
+    return F.filter(toks, lambda t: ~t.isin(sorted(set(stop_words))))
 
 
 def ngrams(toks: Column, n: int) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -49,3 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in shared storage for this call's plans.
+
+    Unlike a cached plan, the result is never reused by a later call over the
+    same path, which may hold newer files by then.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

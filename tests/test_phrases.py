@@ -196,15 +196,24 @@ def test_taxonomy_on_store(spark, sf001):
     assert got == exp
 
 
-def test_recurring_problems_grows_the_prefix(spark):
-    # Made-up complaints where every frequent phrase shares the word "signal",
-    # so the pruning walk needs far more than the first prefix of phrases.
+def test_recurring_problems_finds_phrases_below_many_pruned_ones(spark):
+    # Made-up complaints: most frequent phrases share the word "signal", so the
+    # later picks rank far below the first one.
     rows = []
     for i in range(60):
         rows.append((f"a{i}", f"signal lost w{i % 30} again signal weak w{i % 30}"))
         rows.append((f"b{i}", f"bill wrong z{i % 4} refund late z{i % 4} app crash y{i % 3}"))
     docs = spark.createDataFrame(rows, "feedback_id string, clean_text string")
-    small = phrases.recurring_problems(docs, top_n=5, stop_words=[], first_prefix=2).collect()
-    large = phrases.recurring_problems(docs, top_n=5, stop_words=[], first_prefix=100000).collect()
-    assert small == large and len(small) == 5
-    assert small[0].phrase.split(" ")[0] in {"again", "signal"}
+    mentions, documents = Counter(), Counter()
+    for _, text in rows:
+        words = text.split()
+        found = [" ".join(words[i : i + n]) for n in (2, 3) for i in range(len(words) - n + 1)]
+        mentions.update(found)
+        documents.update(set(found))
+    ranked = sorted((-m, -len(p.split()), p) for p, m in mentions.items() if documents[p] >= 3)
+    expected: list[tuple[str, int]] = []
+    for m, _, phrase in ranked:
+        if all(not set(phrase.split()) & set(p.split()) or n > 1.25 * -m for p, n in expected):
+            expected.append((phrase, -m))
+    got = phrases.recurring_problems(docs, top_n=5, stop_words=[]).collect()
+    assert [(r.phrase, r.mentions) for r in got] == expected[:5] and len(got) == 5
