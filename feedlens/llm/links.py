@@ -40,7 +40,6 @@ def components(links: DataFrame) -> DataFrame:
             _hang(both)
             .where("root > node")
             .select(F.col("root").alias("node"), F.least("node", "smallest").alias("root"))
-            .distinct()
         )
         smaller = _hang(larger)
         stars = (
