@@ -169,28 +169,42 @@ def counted_lines(lines: DataFrame, lateness: dt.timedelta = dt.timedelta(days=2
     """
     typed = typed_lines(lines).filter(F.col("created_at").isNotNull())
     day = F.to_date("created_at")
-    day_end = F.to_timestamp(F.date_add(day, 1))
-    allowed = day_end + F.make_dt_interval(secs=F.lit(float(lateness.total_seconds())))
+    closes = F.to_timestamp(F.date_add(day, 1)) + F.make_dt_interval(secs=F.lit(float(lateness.total_seconds())))
     return typed.select(
         day.alias("feedback_date"),
-        day_end.alias("day_end"),
+        closes.alias("closes_at"),
         normalise_dimension("region").alias("region"),
         F.coalesce(F.col("rating") <= 2, F.lit(False)).alias("is_low"),
         "received_at",
-    ).filter(F.col("received_at") <= allowed)
+    ).filter(F.col("received_at") <= F.col("closes_at"))
 
 
-def daily_counts(lines: DataFrame, lateness: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:
+def daily_counts(
+    lines: DataFrame,
+    lateness: dt.timedelta = dt.timedelta(days=2),
+    disorder: dt.timedelta = dt.timedelta(hours=1),
+) -> DataFrame:
     """Streaming counts per (day, region), emitted once the day has closed.
 
-    The watermark runs on the day's end; its delay is the lateness plus two
-    days of slack, so no line that passes the arrival rule is ever dropped as
-    late, and a day is emitted (append mode) once no counted line can still
-    arrive for it.
+    A day closes when lines arrive that were received later than its end plus
+    the lateness.  ``disorder`` is how far the landed files may stray from the
+    order of arrival.  Of several watermarks Spark follows the slowest, so a
+    second one on the arrival time, whose rows all go, keeps a line dated far
+    in the future from closing days early.
     """
-    delay = f"{int(lateness.total_seconds()) + 2 * 86400} seconds"
-    counted = counted_lines(lines, lateness).withWatermark("day_end", delay)
-    return counted.groupBy("day_end", "feedback_date", "region").agg(
+    counted = counted_lines(lines, lateness).drop("received_at").withWatermark("closes_at", "0 seconds")
+    clock = (
+        lines.withWatermark("received_at", f"{int(disorder.total_seconds())} seconds")
+        .filter(F.col("received_at") < F.lit("0001-01-01").cast("timestamp"))
+        .select(
+            F.lit(None).cast("date").alias("feedback_date"),
+            F.col("received_at").alias("closes_at"),
+            F.lit(None).cast("string").alias("region"),
+            F.lit(False).alias("is_low"),
+        )
+    )
+    counted = counted.unionByName(clock)
+    return counted.groupBy("closes_at", "feedback_date", "region").agg(
         F.count(F.lit(1)).alias("feedback_count"),
         F.count(F.when(F.col("is_low"), 1)).alias("complaints"),
     ).select(*COUNT_COLUMNS)
