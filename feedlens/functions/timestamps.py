@@ -22,12 +22,12 @@ EVENT_TIME_FORMS = [
     (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
 ]
 
-# Tweet style: English weekday, month name, day, time, numeric offset, year.
+# Tweet style, always in UTC: English weekday, month name, day, time, offset, year.
 # Spark's parser does not accept the weekday field, so it is checked by the
 # pattern and cut off before parsing.
 TWEET_TIME_SHAPE = (
     r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
-    r"((Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4})$"
+    r"((Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{2} \d{2}:\d{2}:\d{2} \+0000 \d{4})$"
 )
 TWEET_TIME_PATTERN = "MMM dd HH:mm:ss Z yyyy"
 

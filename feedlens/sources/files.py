@@ -10,7 +10,9 @@ after the scan.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +37,9 @@ def read_landed(
     """Read CSV or JSON-lines files (gzip by suffix) with a fixed schema.
 
     ``fmt`` is ``'csv'`` or ``'json'``; by default it is chosen from the
-    suffixes of the first path.
+    suffixes of the first path.  CSV paths may differ in their columns and
+    column order and are stacked by name; the files below one path share one
+    header, and a file with another one is rejected when it is read.
     """
     plist = [paths] if isinstance(paths, str) else list(paths)
     if isinstance(schema, str):
@@ -47,25 +51,16 @@ def read_landed(
     if fmt == "csv":
         # CSV binds a schema by position, so the header decides the layout:
         # known columns keep their declared type, unknown ones are text.
-        header = (
-            spark.read.option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .csv(plist)
-            .columns
-        )
+        options = {"header": True, "multiLine": True, "escape": '"'}
+        by_header = defaultdict(list)
+        for path in plist:
+            by_header[tuple(spark.read.options(**options).csv(path).columns)].append(path)
         declared = {f.name: f for f in schema.fields}
-        layout = StructType(
-            [declared.get(name, StructField(name, StringType())) for name in header]
-        )
-        return (
-            spark.read.schema(layout)
-            .option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .csv(plist)
-        )
+        parts = []
+        for header, same in by_header.items():
+            layout = StructType([declared.get(name, StructField(name, StringType())) for name in header])
+            parts.append(spark.read.schema(layout).options(**options, enforceSchema=False).csv(same))
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     raise ValueError(f"unknown format {fmt!r}; use 'csv' or 'json'")
 
 

@@ -85,8 +85,9 @@ def read_exports(
     """
     df = apply_column_map(read_landed(spark, paths, RAW_EXPORT_SCHEMA, fmt), column_map)
     df = require_columns(df)
-    if "ingest_seq" not in df.columns or "feedback_id" not in df.columns:
-        raise ValueError("export files need ingest_seq and feedback_id columns")
+    df = require_columns(df, ["feedback_id"])
+    if "ingest_seq" not in df.columns:
+        df = df.withColumn("ingest_seq", F.monotonically_increasing_id())
     df = with_default_dimensions(df)
     return map_exports(df)
 
@@ -107,8 +108,8 @@ def read_source(
 def to_canonical(df: DataFrame, unit: str | None = None, id_prefix: str = "FB") -> DataFrame:
     """Any mapped source frame onto the eight canonical columns.
 
-    * ``feedback_id`` is kept (as text) or, when absent, derived from the
-      line's position in its file (stable across reruns);
+    * ``feedback_id`` is kept (as text) or, when absent, derived by
+      :func:`row_identity` (stable across reruns);
     * a numeric ``created_at`` is an epoch in one unit for the whole input
       (``unit`` or decided from its maximum), a text one is parsed in the
       accepted forms, a timestamp is kept;
@@ -206,27 +207,34 @@ def row_identity(df: DataFrame) -> DataFrame:
     """Add ``_row_key``: a rerun-stable, unique key for each input line.
 
     For Parquet inputs the key is the file path hash plus the row index inside
-    the file, which does not depend on how the scan is split into tasks.
-    Formats without a row index (JSON lines, CSV) fall back to the file path
-    hash plus the scan position, which is stable for the same files read
-    with the same split settings.
+    the file.  Elsewhere (JSON lines, CSV, frames in memory) it is a digest of
+    the row's values plus a number that tells verbatim repeats apart.  Neither
+    depends on how the scan is split into tasks.
     """
     meta = F.col("_metadata")
     file_hash = F.lpad(F.hex(F.xxhash64(meta.getField("file_path"))), 16, "0")
-    position = F.monotonically_increasing_id().cast("string")
-    candidates = [
-        F.concat(file_hash, F.lit("-"), meta.getField("row_index").cast("string")),
-        F.concat(file_hash, F.lit("-"), position),
-        position,  # in-memory frames: no file metadata at all
-    ]
-    for key in candidates:
-        try:
-            keyed = df.withColumn("_row_key", key)
-            keyed.schema  # analysis fails here when the metadata field is missing
-            return keyed
-        except AnalysisException:
-            continue
-    raise AssertionError("unreachable: the scan position is always available")
+    try:
+        keyed = df.withColumn("_row_key", F.concat(file_hash, F.lit("-"), meta.getField("row_index").cast("string")))
+        keyed.schema  # analysis fails here for sources without a row index
+        return keyed
+    except AnalysisException:
+        return _keyed_by_content(df)
+
+
+def _keyed_by_content(df: DataFrame) -> DataFrame:
+    """``df`` with ``_row_key`` from the values alone.
+
+    Repeats are counted, which combines them before the shuffle, and laid out
+    again in blocks, so no array grows with their number.
+    """
+    block = 10_000
+    # to_json leaves out NULL fields but keeps the names of the others.
+    digest = F.sha2(F.to_json(F.struct(*df.columns)), 256)
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = counted.withColumn("_from", F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(block))))
+    upto = F.least(F.col("_from") + block, F.col("_n")) - 1
+    numbered = blocks.withColumn("_number", F.explode(F.sequence("_from", upto)))
+    return numbered.select(*df.columns, F.concat_ws("-", digest, F.col("_number").cast("string")).alias("_row_key"))
 
 
 def map_reviews(reviews: DataFrame, unit: str | None = None, id_prefix: str = "RV") -> DataFrame:
@@ -234,8 +242,8 @@ def map_reviews(reviews: DataFrame, unit: str | None = None, id_prefix: str = "R
 
     ``unit`` ('ms' or 's') may be given to skip the maximum scan (required for
     streams); otherwise it is decided from the largest timestamp.  Review
-    lines carry no id, so ``feedback_id`` is derived from the line's position
-    in its file: unique and equal on reruns over the same files.
+    lines carry no id, so ``feedback_id`` is derived by :func:`row_identity`:
+    unique and equal on reruns over the same files.
     """
     if unit is None:
         unit = epoch_unit(reviews)

@@ -34,6 +34,39 @@ def test_csv_keeps_quoted_newlines_and_doubled_quotes(spark, scratch_dir):
     assert rows[0].channel == "unknown" and rows[0].rating is None
 
 
+def test_csv_files_with_different_column_orders(spark, scratch_dir):
+    first, second = (os.path.join(scratch_dir, name) for name in ("first.csv", "second.csv"))
+    with open(first, "w") as fh:
+        fh.write("ingest_seq,feedback_id,created_at,text\n1,FB1,2025-01-01,one\n")
+    with open(second, "w") as fh:
+        fh.write("text,created_at,region,feedback_id,ingest_seq\ntwo,2025-01-02,north,FB2,2\n")
+    rows = ingest.read_exports(spark, [first, second]).orderBy("ingest_seq").collect()
+    assert [(r.feedback_id, r.text, r.created_at.day) for r in rows] == [("FB1", "one", 1), ("FB2", "two", 2)]
+    assert rows[1].region == "north"
+    # Below one folder the headers must agree.
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        ingest.read_exports(spark, scratch_dir, fmt="csv").collect()
+
+
+def test_ids_of_json_lines_do_not_depend_on_splits(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "reviews.jsonl")
+    with open(path, "w") as fh:
+        for n in range(300):
+            fh.write(json.dumps({"rating": 5.0, "text": f"text {n % 100}", "timestamp": 1700000000}) + "\n")
+
+    def ids():
+        return sorted(r[0] for r in ingest.map_reviews(files.read_landed(spark, path, REVIEW_SCHEMA)).select("feedback_id").collect())
+
+    whole = ids()
+    assert len(set(whole)) == 300
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert ids() == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_json_lines_gzip_and_column_map(spark, scratch_dir):
     path = os.path.join(scratch_dir, "reviews.jsonl.gz")
     recs = [
