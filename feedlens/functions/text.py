@@ -17,6 +17,12 @@ URL_PATTERN = r"(?U)https?://\S+|www\.\S+"
 PHONE_PATTERN = r"(?U)(?<!\w)\+?\d[\d\s/-]{6,}\d(?!\w)"
 HANDLE_PATTERN = r"(?U)@\w+"
 SPACES_PATTERN = r"(?U)\s+"
+MASKS = [
+    (EMAIL_PATTERN, " <email> "),
+    (URL_PATTERN, " <url> "),
+    (PHONE_PATTERN, " <phone> "),
+    (HANDLE_PATTERN, " <user> "),
+]
 
 # Placeholders written by masking; removed again from the cleaned text.
 PLACEHOLDER_PATTERN = r"<(email|url|phone|user)>"
@@ -43,10 +49,8 @@ def mask_pii(c: Column | str) -> Column:
     NULL text is treated as the empty string.
     """
     t = F.coalesce(_col(c), F.lit(""))
-    t = F.regexp_replace(t, EMAIL_PATTERN, " <email> ")
-    t = F.regexp_replace(t, URL_PATTERN, " <url> ")
-    t = F.regexp_replace(t, PHONE_PATTERN, " <phone> ")
-    t = F.regexp_replace(t, HANDLE_PATTERN, " <user> ")
+    for pattern, placeholder in MASKS:
+        t = F.regexp_replace(t, pattern, placeholder)
     return collapse_spaces(t)
 
 

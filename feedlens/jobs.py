@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.functions.sql import register_functions
 from feedlens.operators import (
     anomalies,
     categories,
@@ -47,9 +48,11 @@ def register_views(spark: SparkSession, base: str) -> None:
     """Temporary views for SQL users: the stored tables plus ``feedback_full``.
 
     ``spark.sql("SELECT ... FROM feedback_full WHERE feedback_date >= ...")``
-    then gets the same pushdown as the DataFrame operators.
+    then gets the same pushdown as the DataFrame operators.  The row rules,
+    such as ``mask_pii(text)``, are registered as functions too.
     """
     ensure_utc(spark)
+    register_functions(spark)
     for name in store.STORED_TABLES + store.LANDED_TABLES:
         store.read_table(spark, base, name).createOrReplaceTempView(name)
     full_frame(spark, base).createOrReplaceTempView("feedback_full")

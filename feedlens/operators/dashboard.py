@@ -323,18 +323,17 @@ def negative_examples_for_month(
 ) -> DataFrame:
     """The ``limit`` most negative texts of a month, lowest score first.
 
-    Without ``month`` the latest month present is used; it is found by a
-    one-row aggregate joined on equality (no driver round trip).
+    Without ``month`` the latest month present is used.  Its negative rows
+    come first in one top-``limit`` order over all rows; what else reaches the
+    top, where the month has fewer, is dropped afterwards.
     """
-    cands = frame.filter(F.col("sentiment_label") == "negative")
-    if month is None:
-        latest = frame.agg(F.max("feedback_month").alias("feedback_month"))
-        cands = cands.join(F.broadcast(latest), "feedback_month")
-    else:
-        cands = cands.filter(F.col("feedback_month") == F.lit(month))
+    rows = frame if month is None else frame.filter(F.col("feedback_month") == F.lit(month))
+    negative = F.coalesce(F.col("sentiment_label") == "negative", F.lit(False))
+    first = rows.orderBy(F.desc("feedback_month"), negative.desc(), "sentiment_score", "feedback_id").limit(limit)
     return (
-        cands.orderBy("sentiment_score", "feedback_id")
-        .limit(limit)
+        first.withColumn("latest", F.max("feedback_month").over(Window.partitionBy()))
+        .filter(negative & (F.col("feedback_month") == F.col("latest")))
+        .orderBy("sentiment_score", "feedback_id")
         .select(
             "feedback_id",
             "created_at",

@@ -1,16 +1,16 @@
 """Constraint checks of the stored tables.
 
 Parquet does not enforce keys, references or CHECK rules, so they are
-verified by queries: duplicate keys by a grouped count, references by an
-anti join, value rules by filters.  Each check is one aggregate; the eight
-results are stacked with a union, never joined.
+verified by queries.  Tables that share a key are grouped by it together, so
+one pass answers duplicate keys, missing references and the rules on single
+rows at once.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CONSTRAINTS = [
@@ -33,66 +33,80 @@ NULLABLE = {
 }
 
 
-def _named(name: str, counted: DataFrame) -> DataFrame:
-    return counted.select(
-        F.lit(name).alias("constraint_name"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("violations"),
-    )
-
+def _has_null(df: DataFrame, nullable: set[str]) -> Column:
+    """Whether a row holds NULL in any column that must not be NULL."""
+    return reduce(Column.__or__, [F.col(c).isNull() for c in df.columns if c not in nullable], F.lit(False))
 
-def duplicate_key_rows(df: DataFrame, key: str) -> DataFrame:
-    """Rows whose non-NULL key value occurs more than once (all such rows)."""
-    per_key = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("c"))
-    return per_key.filter(F.col("c") > 1).agg(F.sum("c").alias("n"))
 
+def _keyed(df: DataFrame, key: str, role: str, has_null: Column, bad_rating: Column) -> DataFrame:
+    """One slim row per row of ``df``: its key, its role and the row rules it breaks."""
+    return df.select(
+        F.col(key).alias("key"),
+        F.lit(role).alias("role"),
+        has_null.cast("long").alias("has_null"),
+        F.coalesce(bad_rating, F.lit(False)).cast("long").alias("bad_rating"),
+    )
 
-def missing_reference_rows(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows with a non-NULL reference absent from the parent."""
-    refs = child.select(F.col(fk).alias("_k")).filter(F.col("_k").isNotNull())
-    keys = parent.select(F.col(pk).alias("_k")).filter(F.col("_k").isNotNull())
-    return refs.join(keys, "_k", "left_anti").agg(F.count(F.lit(1)).alias("n"))
 
+def _violations(keyed: DataFrame, names: dict[str, str]) -> DataFrame:
+    """(constraint_name, violations) of keyed rows, from one grouped pass.
 
-def null_rows(df: DataFrame, nullable: set[str]) -> DataFrame:
-    """Rows holding NULL in any column that must not be NULL (counted once)."""
-    cols = [c for c in df.columns if c not in nullable]
-    if not cols:
-        return df.agg(F.lit(0).alias("n"))
-    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-    return df.agg(F.count(F.when(any_null, 1)).alias("n"))
+    ``names`` maps the rules checked here to constraint names: ``parent_key``
+    and ``child_key`` count rows whose key occurs more than once in that role,
+    ``reference`` counts child rows whose key no parent row has, ``has_null``
+    and ``bad_rating`` count rows.  NULL keys break no key or reference rule.
+    """
+    as_role = lambda role: F.count(F.when(F.col("role") == role, 1)).alias(role)
+    per_key = keyed.groupBy("key").agg(
+        as_role("parent"), as_role("child"), F.sum("has_null").alias("has_null"), F.sum("bad_rating").alias("bad_rating")
+    )
+    known = F.col("key").isNotNull()
+    rules = {
+        "parent_key": F.when(known & (F.col("parent") > 1), F.col("parent")),
+        "child_key": F.when(known & (F.col("child") > 1), F.col("child")),
+        "reference": F.when(known & (F.col("parent") == 0), F.col("child")),
+        "has_null": F.col("has_null"),
+        "bad_rating": F.col("bad_rating"),
+    }
+    totals = per_key.agg(*[F.coalesce(F.sum(rules[rule]), F.lit(0)).alias(name) for rule, name in names.items()])
+    return totals.unpivot([], list(names.values()), "constraint_name", "violations")
 
 
 def constraint_violations(
     feedback: DataFrame, analysis: DataFrame, topics: DataFrame, model_runs: DataFrame
 ) -> DataFrame:
     """One row per declared constraint with its number of violating rows."""
+    never = F.lit(False)
+    has_null = lambda df, table: _has_null(df, NULLABLE[table])
     rating = F.col("rating")
-    nn = (
-        null_rows(feedback, NULLABLE["feedback"])
-        .unionByName(null_rows(analysis, NULLABLE["feedback_analysis"]))
-        .unionByName(null_rows(topics, NULLABLE["topics"]))
-        .unionByName(null_rows(model_runs, NULLABLE["model_runs"]))
-        .agg(F.sum("n").alias("n"))
+    by_feedback = _keyed(
+        feedback, "feedback_id", "parent", has_null(feedback, "feedback"), (rating < 1) | (rating > 5)
+    ).unionByName(_keyed(analysis, "feedback_id", "child", has_null(analysis, "feedback_analysis"), never))
+    by_topic = _keyed(topics, "topic_id", "parent", has_null(topics, "topics"), never).unionByName(
+        _keyed(analysis, "topic_id", "child", never, never)
     )
-    parts = [
-        _named("feedback_pk", duplicate_key_rows(feedback, "feedback_id")),
-        _named("analysis_pk", duplicate_key_rows(analysis, "feedback_id")),
-        _named("topics_pk", duplicate_key_rows(topics, "topic_id")),
-        _named("model_runs_pk", duplicate_key_rows(model_runs, "run_id")),
-        _named(
-            "analysis_fk_feedback",
-            missing_reference_rows(analysis, "feedback_id", feedback, "feedback_id"),
-        ),
-        _named("analysis_fk_topic", missing_reference_rows(analysis, "topic_id", topics, "topic_id")),
-        _named(
-            "rating_check",
-            feedback.filter(rating.isNotNull() & ((rating < 1) | (rating > 5))).agg(
-                F.count(F.lit(1)).alias("n")
-            ),
+    runs = _keyed(model_runs, "run_id", "parent", has_null(model_runs, "model_runs"), never)
+    counted = [
+        _violations(
+            by_feedback,
+            {
+                "parent_key": "feedback_pk",
+                "child_key": "analysis_pk",
+                "reference": "analysis_fk_feedback",
+                "has_null": "not_null",
+                "bad_rating": "rating_check",
+            },
         ),
-        _named("not_null", nn),
+        _violations(by_topic, {"parent_key": "topics_pk", "reference": "analysis_fk_topic", "has_null": "not_null"}),
+        _violations(runs, {"parent_key": "model_runs_pk", "has_null": "not_null"}),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    place = F.array_position(F.array(*map(F.lit, CONSTRAINTS)), F.col("constraint_name"))
+    return (
+        reduce(DataFrame.unionByName, counted)
+        .groupBy("constraint_name")
+        .agg(F.sum("violations").alias("violations"))
+        .orderBy(place)
+    )
 
 
 def repeat_contact_rate(raw: DataFrame) -> DataFrame:

@@ -183,16 +183,8 @@ FROM x
 
 def region_nps_drop(frame: DataFrame, top: int = 10) -> DataFrame:
     """The regions whose NPS fell most from the previous to the latest month."""
-    months = last_two_months(frame).withColumn(
-        "n_months", F.max("month_rank").over(Window.partitionBy())
-    ).filter(F.col("n_months") == 2)
-    per = (
-        frame.select("region", "feedback_month", "nps_group")
-        .join(F.broadcast(months), "feedback_month")
-        .groupBy("region", "month_rank")
-        .agg(nps_over_rated().alias("nps"))
-    )
-    wide = per.groupBy("region").agg(
+    monthly = frame.groupBy("feedback_month", "region").agg(nps_over_rated().alias("nps"))
+    wide = last_two_months(monthly).groupBy("region").agg(
         F.max(F.when(F.col("month_rank") == 2, F.col("nps"))).alias("previous_nps"),
         F.max(F.when(F.col("month_rank") == 1, F.col("nps"))).alias("latest_nps"),
     )
