@@ -1,16 +1,14 @@
-"""Near-duplicate embeddings by NN-descent.
+"""Near-duplicate embeddings by comparing all vectors with one another.
 
-A neighbour graph starts from vectors that lie together in a few random
-hyperplane orders.  Each round joins every vector's neighbours and reversed
-neighbours with one another, since a neighbour of a neighbour is likely a
-neighbour, and keeps the best.  A list whose last entry still reaches the link
-threshold is saturated and may grow twofold in the next round.  Rounds end
-when hardly any new link appears and an audit, which compares a fixed number
-of vectors with all others, finds enough of their true links.
+Distinct vectors are dealt into blocks of a few MB by their hash, and every
+pair of blocks is compared by matrix products, many pairs at a time on all
+cores.  No link is sought by chance, so none is missed, however dense a
+cluster or rare a link is.  The work grows with the square of the number of
+distinct vectors; the links passed on don't: a pair of blocks reports only as
+many as connect the same vectors.
 
-Links span components.  Inside a component all members are compared exactly,
-block by block, and only counted, so a dense cluster gets its full link counts
-without a row per pair.
+Inside a component all members are compared exactly, block by block, and only
+counted, so a dense cluster gets its full link counts without a row per pair.
 
 Defined results for odd input: a vector that is null, zero or has a null, NaN
 or infinite component links with nothing; vectors of different length don't
@@ -32,17 +30,12 @@ from feedlens.llm.links import components
 from feedlens.session import checkpoint_root
 
 COSINE = 0.9
-NEIGHBOURS = 8
-#: Random orders in which the first neighbours are sought.
-ORDERS = 4
-MAX_ROUNDS = 8
-#: Share of new links below which a round was the last.
-SETTLED = 0.002
-#: Vectors compared with all others, and the share of their links to be found.
-AUDITED = 512
-RECALL = 0.99
+#: Bytes of the vectors in a block, and the most blocks that one task holds in memory.
+BLOCK_BYTES = 1 << 21
+TASK_BLOCKS = 16
+#: Parts in which few blocks are paired, so that all cores have some.
+LEAST_PARTS = 8
 _BLOCK = 256
-_EDGES = "a long, b long, cosine double"
 
 
 def _unit(vector: list | None) -> bytes | None:
@@ -66,128 +59,90 @@ def _units(vectors: DataFrame) -> DataFrame:
     return vectors.mapInArrow(convert, "vec_id long, unit binary")
 
 
-def _by_length(units: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(positions, matrix) for the vectors of each length."""
-    sizes = np.array([len(u) for u in units])
-    for size in np.unique(sizes):
-        at = np.flatnonzero(sizes == size)
-        yield at, np.frombuffer(b"".join([units[i] for i in at]), np.float64).reshape(at.size, -1)
-
-
-def _best(ids: np.ndarray, units: list[bytes], most: int) -> pa.RecordBatch:
-    """Each vector's ``most`` nearest others of the list."""
-    edges: list[tuple[np.ndarray, ...]] = []
-    for at, matrix in _by_length(units):
-        cosines = matrix @ matrix.T
-        np.fill_diagonal(cosines, -2.0)
-        k = min(most, at.size - 1)
-        if k < 1:
-            continue
-        top = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-        edges.append((np.repeat(ids[at], k), ids[at][top.ravel()], np.take_along_axis(cosines, top, 1).ravel()))
-    a, b, cosine = (np.concatenate(x) for x in zip(*edges)) if edges else (np.empty(0, int), np.empty(0, int), np.empty(0))
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(cosine)], ["a", "b", "cosine"])
-
-
-def _first_edges(unique: DataFrame) -> DataFrame:
-    """Nearest vectors within blocks of several random hyperplane orders."""
-
-    def codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units = batch["unit"].to_pylist()
-            found = np.zeros((len(units), ORDERS), np.int64)
-            for at, matrix in _by_length(units):
-                planes = np.random.default_rng(matrix.shape[1]).normal(size=(matrix.shape[1], ORDERS * 24))
-                bits = (matrix @ planes > 0).reshape(at.size, ORDERS, 24)
-                found[at] = bits @ (1 << np.arange(24))
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["unit"], pa.array(found.tolist(), pa.list_(pa.int64()))], ["id", "unit", "codes"]
-            )
-
-    def block_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, _BLOCK):
-                part = batch.slice(at, _BLOCK)
-                yield _best(part["id"].to_numpy(), part["unit"].to_pylist(), NEIGHBOURS)
-
-    coded = unique.mapInArrow(codes, "id long, unit binary, codes array<long>")
-    placed = coded.select("id", "unit", F.posexplode("codes").alias("number", "code"))
-    ordered = placed.repartitionByRange("number", "code", "id").sortWithinPartitions("number", "code", "id")
-    return ordered.select("id", "unit").mapInArrow(block_edges, _EDGES)
-
-
-def _keep_best(edges: DataFrame, growth: int) -> DataFrame:
-    """The nearest neighbours per vector; lists full of links may be ``growth`` times longer."""
-    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-    ranked = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn("rank", rank)
-    grown = (F.col("cosine") >= COSINE) & (F.col("rank") <= NEIGHBOURS * growth)
-    return ranked.where((F.col("rank") <= NEIGHBOURS) | grown).drop("rank")
-
-
-def _neighbours_of_neighbours(graph: DataFrame, unique: DataFrame) -> DataFrame:
-    """Edges found by comparing the neighbours of every vector with one another."""
-    both = graph.select("a", "b").union(graph.select("b", "a")).union(graph.select("a", F.col("a").alias("b"))).distinct()
-    # A vector that very many others have as neighbour is joined in parts.
-    place = F.row_number().over(Window.partitionBy("a").orderBy(F.xxhash64("b")))
-    parts = both.withColumn("part", F.floor((place - 1) / 64))
-    lists = (
-        parts.join(unique.select(F.col("id").alias("b"), "unit"), "b")
-        .groupBy("a", "part")
-        .agg(F.collect_list("b").alias("ids"), F.collect_list("unit").alias("units"))
-    )
+def _hits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Matrix that tells which rows of ``a`` link with which rows of ``b``.
+
+    Products of 32-bit floats decide all but the rows with a cosine so near the
+    threshold that rounding might; those are compared again with 64 bits.
+    """
+    slack = (a.shape[1] + 4) * 2.0**-23
+    hits, short = np.empty((len(a), len(b)), bool), b.astype(np.float32).T
+    for at in range(0, len(a), _BLOCK):
+        part = a[at : at + _BLOCK]
+        cosines = part.astype(np.float32) @ short
+        found = np.greater(cosines, COSINE - slack, out=hits[at : at + _BLOCK])
+        if found.any():
+            unsure = (found & (cosines < COSINE + slack)).any(1)
+            found[unsure] = part[unsure] @ b.T >= COSINE
+    return hits
+
+
+def _connect(hits: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hits (row, column) that connect all that ``hits`` connects, given that equal ``groups`` of columns are connected.
+
+    Also the groups of the columns after that, each named by its smallest.
+    """
+    groups, chosen = groups.copy(), [np.empty((0, 2), np.int64)]
+    for row in np.flatnonzero(hits.any(1)):
+        columns = np.flatnonzero(hits[row])
+        met, first = np.unique(groups[columns], return_index=True)
+        chosen.append(np.stack([np.full(met.size, row), columns[first]], 1))
+        if met.size > 1:
+            groups[np.isin(groups, met)] = met[0]
+    return np.concatenate(chosen), groups
+
+
+def _matrix(units: bytes, rows: int) -> np.ndarray:
+    return np.frombuffer(units, np.float64).reshape(rows, -1)
+
+
+def _blocks(unique: DataFrame) -> DataFrame:
+    """Blocks of vectors of one length: ids, units and, as position of its first member, the group that links form inside."""
+    stored = unique.agg(F.sum(F.length("unit"))).first()[0] or 0
+    count = stored // BLOCK_BYTES + 1
+    parts = max(min(count, LEAST_PARTS), -(-count // TASK_BLOCKS))
+
+    def pack(table: pa.Table) -> pa.Table:
+        ids, units = table["id"].to_numpy(), b"".join(table["unit"].to_pylist())
+        matrix = _matrix(units, ids.size)
+        groups = _connect(_hits(matrix, matrix), np.arange(ids.size))[1]
+        row = {"length": table["length"][0].as_py(), "block": table["block"][0].as_py()}
+        return pa.Table.from_pylist([row | {"ids": ids.tobytes(), "units": units, "groups": groups.tobytes()}], schema)
+
+    schema = pa.schema([("length", pa.int32()), ("block", pa.int64()), *((c, pa.binary()) for c in ("ids", "units", "groups"))])
+    dealt = unique.select("id", "unit", F.length("unit").alias("length"), F.pmod(F.xxhash64("unit"), F.lit(count)).alias("block"))
+    packed = dealt.groupBy("length", "block").applyInArrow(pack, "length int, block long, ids binary, units binary, groups binary")
+    return packed.repartition(parts).checkpoint()
+
+
+def _links(blocks: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all vectors which links connect, from every pair of blocks."""
+    other = blocks.select(*(F.col(c).alias(f"other_{c}") for c in blocks.columns))
+    paired = (F.col("length") == F.col("other_length")) & (F.col("block") <= F.col("other_block"))
+    # Each task reads its two parts of the blocks, without a shuffled copy per pair.
+    pairs = blocks.hint("shuffle_replicate_nl").join(other, paired)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_best(np.array(i), u, 3) for i, u in zip(batch["ids"].to_pylist(), batch["units"].to_pylist())]
-            yield from pa.Table.from_batches(found).combine_chunks().to_batches() if found else []
-
-    return lists.select("ids", "units").mapInArrow(compare, _EDGES)
-
-
-def _true_links(unique: DataFrame) -> DataFrame:
-    """All links of ``AUDITED`` vectors, by comparison with every vector."""
-    asked = unique.orderBy(F.xxhash64("id")).limit(AUDITED).toArrow()
-    ids, units = asked["id"].to_numpy(), asked["unit"].to_pylist()
-    shipped = unique.sparkSession.sparkContext.broadcast([(ids[at], m) for at, m in _by_length(units)] if units else [])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = batch["id"].to_numpy()
-            for at, matrix in _by_length(batch["unit"].to_pylist()):
-                for asked_ids, asked_matrix in shipped.value:
-                    if asked_matrix.shape[1] == matrix.shape[1]:
-                        i, j = np.nonzero(asked_matrix @ matrix.T >= COSINE)
-                        a, b = asked_ids[i], own[at][j]
-                        yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
-
-    return unique.mapInArrow(compare, "a long, b long")
-
-
-def _recall(links: DataFrame, true_links: DataFrame) -> tuple[DataFrame, float]:
-    """Components of ``links`` and the share of ``true_links`` that lie inside one."""
-    stars = components(links)
-    root = lambda x: stars.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}"))
-    joined = true_links.join(root("a"), "a", "left").join(root("b"), "b", "left")
-    same = F.coalesce("root_a", "a") == F.coalesce("root_b", "b")
-    share = joined.agg(F.avg(same.cast("int"))).first()[0]
-    return stars, 1.0 if share is None else share
+            for row in range(batch.num_rows):
+                one = {c: batch[c][row].as_py() for c in batch.schema.names}
+                ids, groups, other_ids, other_groups = (np.frombuffer(one[c], np.int64) for c in ("ids", "groups", "other_ids", "other_groups"))
+                if one["same"]:
+                    found = np.stack([ids, ids[groups]], 1)
+                else:
+                    hits = _hits(_matrix(one["units"], ids.size), _matrix(one["other_units"], other_ids.size))
+                    i, j = _connect(hits, other_groups)[0].T
+                    found = np.unique(np.stack([ids[groups[i]], other_ids[other_groups[j]]], 1), axis=0)
+                a, b = found[found[:, 0] != found[:, 1]].T
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    same = (F.col("block") == F.col("other_block")).alias("same")
+    return pairs.select(same, "ids", "units", "groups", "other_ids", "other_units", "other_groups").mapInArrow(compare, "a long, b long")
 
 
 def find_links(unique: DataFrame) -> DataFrame:
-    """Components (node, root) of the vectors (id, unit) that NN-descent links."""
-    graph = _keep_best(_first_edges(unique), 1).checkpoint()
-    links = graph.where(F.col("cosine") >= COSINE).select("a", "b")
-    true_links, known = _true_links(unique).checkpoint(), links.count()
-    for number in range(1, MAX_ROUNDS + 1):
-        found = graph.unionByName(_neighbours_of_neighbours(graph, unique))
-        graph = _keep_best(found, 1 << number).checkpoint()
-        links = graph.where(F.col("cosine") >= COSINE).select("a", "b")
-        before, known = known, links.count()
-        if known - before <= SETTLED * known or number == MAX_ROUNDS:
-            stars, recall = _recall(links, true_links)
-            if recall >= RECALL:
-                break
-    return stars
+    """Components (node, root) of the vectors (id, unit)."""
+    return components(_links(_blocks(unique)))
 
 
 def _count_links(members: DataFrame) -> DataFrame:
