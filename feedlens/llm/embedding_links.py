@@ -4,11 +4,9 @@ Distinct vectors are dealt into blocks of a few MB by their hash, and every
 pair of blocks is compared by matrix products, many pairs at a time on all
 cores.  No link is sought by chance, so none is missed, however dense a
 cluster or rare a link is.  The work grows with the square of the number of
-distinct vectors; the links passed on don't: a pair of blocks reports only as
-many as connect the same vectors.
-
-Inside a component all members are compared exactly, block by block, and only
-counted, so a dense cluster gets its full link counts without a row per pair.
+distinct vectors; the rows passed on don't: a pair of blocks reports one count
+per linked vector and only as many links as connect the same vectors.  A large
+component is spread over the blocks like all other vectors.
 
 Defined results for odd input: a vector that is null, zero or has a null, NaN
 or infinite component links with nothing; vectors of different length don't
@@ -92,78 +90,73 @@ def _connect(hits: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(chosen), groups
 
 
+def _counts(hits: np.ndarray, copies: np.ndarray, other_copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the table that link with each row, and with each column, of ``hits``."""
+    linked, other_linked = np.zeros(len(copies), np.int64), np.zeros(len(other_copies), np.int64)
+    for row in np.flatnonzero(hits.any(1)):
+        linked[row] = other_copies[hits[row]].sum()
+        other_linked[hits[row]] += copies[row]
+    return linked, other_linked
+
+
 def _matrix(units: bytes, rows: int) -> np.ndarray:
     return np.frombuffer(units, np.float64).reshape(rows, -1)
 
 
 def _blocks(unique: DataFrame) -> DataFrame:
-    """Blocks of vectors of one length: ids, units and, as position of its first member, the group that links form inside."""
+    """Blocks of vectors of one length: ids, units, copies and, as position of its first member, the group that links form inside."""
     stored = unique.agg(F.sum(F.length("unit"))).first()[0] or 0
     count = stored // BLOCK_BYTES + 1
     parts = max(min(count, LEAST_PARTS), -(-count // TASK_BLOCKS))
 
     def pack(table: pa.Table) -> pa.Table:
-        ids, units = table["id"].to_numpy(), b"".join(table["unit"].to_pylist())
+        ids, copies, units = table["id"].to_numpy(), table["copies"].to_numpy(), b"".join(table["unit"].to_pylist())
         matrix = _matrix(units, ids.size)
         groups = _connect(_hits(matrix, matrix), np.arange(ids.size))[1]
         row = {"length": table["length"][0].as_py(), "block": table["block"][0].as_py()}
-        return pa.Table.from_pylist([row | {"ids": ids.tobytes(), "units": units, "groups": groups.tobytes()}], schema)
+        row |= {"ids": ids.tobytes(), "units": units, "copies": copies.tobytes(), "groups": groups.tobytes()}
+        return pa.Table.from_pylist([row], schema)
 
-    schema = pa.schema([("length", pa.int32()), ("block", pa.int64()), *((c, pa.binary()) for c in ("ids", "units", "groups"))])
-    dealt = unique.select("id", "unit", F.length("unit").alias("length"), F.pmod(F.xxhash64("unit"), F.lit(count)).alias("block"))
-    packed = dealt.groupBy("length", "block").applyInArrow(pack, "length int, block long, ids binary, units binary, groups binary")
+    schema = pa.schema([("length", pa.int32()), ("block", pa.int64()), *((c, pa.binary()) for c in ("ids", "units", "copies", "groups"))])
+    dealt = unique.select("id", "unit", "copies", F.length("unit").alias("length"), F.pmod(F.xxhash64("unit"), F.lit(count)).alias("block"))
+    packed = dealt.groupBy("length", "block").applyInArrow(pack, "length int, block long, ids binary, units binary, copies binary, groups binary")
     return packed.repartition(parts).checkpoint()
 
 
-def _links(blocks: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all vectors which links connect, from every pair of blocks."""
+def _compare(blocks: DataFrame) -> DataFrame:
+    """Results of every pair of blocks, as rows (a, b, linked).
+
+    Rows with ``b`` are links, enough to connect all vectors which links connect.
+    Rows without tell with how many rows, itself included, vector ``a`` links.
+    """
     other = blocks.select(*(F.col(c).alias(f"other_{c}") for c in blocks.columns))
     paired = (F.col("length") == F.col("other_length")) & (F.col("block") <= F.col("other_block"))
     # Each task reads its two parts of the blocks, without a shuffled copy per pair.
     pairs = blocks.hint("shuffle_replicate_nl").join(other, paired)
 
+    def results(links: np.ndarray, ids: np.ndarray, linked: np.ndarray) -> pa.RecordBatch:
+        links, ids, linked = links[links[:, 0] != links[:, 1]], ids[linked > 0], linked[linked > 0]
+        a = pa.array(np.concatenate([links[:, 0], ids]))
+        b = pa.concat_arrays([pa.array(links[:, 1]), pa.nulls(ids.size, pa.int64())])
+        return pa.RecordBatch.from_arrays([a, b, pa.concat_arrays([pa.nulls(len(links), pa.int64()), pa.array(linked)])], ["a", "b", "linked"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 one = {c: batch[c][row].as_py() for c in batch.schema.names}
-                ids, groups, other_ids, other_groups = (np.frombuffer(one[c], np.int64) for c in ("ids", "groups", "other_ids", "other_groups"))
+                ids, copies, groups = (np.frombuffer(one[c], np.int64) for c in ("ids", "copies", "groups"))
+                other_ids, other_copies, other_groups = (np.frombuffer(one[f"other_{c}"], np.int64) for c in ("ids", "copies", "groups"))
+                hits = _hits(_matrix(one["units"], ids.size), _matrix(one["other_units"], other_ids.size))
+                linked, other_linked = _counts(hits, copies, other_copies)
                 if one["same"]:
-                    found = np.stack([ids, ids[groups]], 1)
+                    yield results(np.stack([ids, ids[groups]], 1), ids, linked)
                 else:
-                    hits = _hits(_matrix(one["units"], ids.size), _matrix(one["other_units"], other_ids.size))
                     i, j = _connect(hits, other_groups)[0].T
-                    found = np.unique(np.stack([ids[groups[i]], other_ids[other_groups[j]]], 1), axis=0)
-                a, b = found[found[:, 0] != found[:, 1]].T
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                    links = np.unique(np.stack([ids[groups[i]], other_ids[other_groups[j]]], 1), axis=0)
+                    yield results(links, np.concatenate([ids, other_ids]), np.concatenate([linked, other_linked]))
 
     same = (F.col("block") == F.col("other_block")).alias("same")
-    return pairs.select(same, "ids", "units", "groups", "other_ids", "other_units", "other_groups").mapInArrow(compare, "a long, b long")
-
-
-def find_links(unique: DataFrame) -> DataFrame:
-    """Components (node, root) of the vectors (id, unit)."""
-    return components(_links(_blocks(unique)))
-
-
-def _count_links(members: DataFrame) -> DataFrame:
-    """(id, linked): rows, itself included, whose vector links with that of ``id`` in its component."""
-    place = F.row_number().over(Window.partitionBy("root").orderBy("id"))
-    blocks = (
-        members.withColumn("block", F.floor((place - 1) / _BLOCK))
-        .groupBy("root", "block")
-        .agg(*(F.collect_list(c).alias(c) for c in ("id", "unit", "copies")))
-    )
-    others = blocks.select("root", F.col("unit").alias("other_unit"), F.col("copies").alias("other_copies"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stack = lambda units: np.frombuffer(b"".join(units), np.float64).reshape(len(units), -1)
-        for batch in batches:
-            for ids, units, other, copies in zip(*(batch[c].to_pylist() for c in ("id", "unit", "other_unit", "other_copies"))):
-                linked = (stack(units) @ stack(other).T >= COSINE) @ np.array(copies)
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(linked, pa.int64())], ["id", "linked"])
-
-    pairs = blocks.select("root", "id", "unit").join(others, "root")
-    return pairs.drop("root").mapInArrow(count, "id long, linked long").groupBy("id").agg(F.sum("linked").alias("linked"))
+    return pairs.drop("length", "other_length").select("*", same).mapInArrow(compare, "a long, b long, linked long")
 
 
 def link_embeddings(vectors: DataFrame) -> DataFrame:
@@ -175,13 +168,13 @@ def link_embeddings(vectors: DataFrame) -> DataFrame:
     unique = sound.groupBy("unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     # One id with several vectors stands for the smallest of them in the graph.
     unique = unique.groupBy("id").agg(F.min(F.struct("unit", "copies")).alias("v")).select("id", "v.*").checkpoint()
-    stars = find_links(unique)
-    roots = stars.select("root").distinct().select(F.col("root").alias("node"), "root")
-    members = unique.join(stars.unionByName(roots).withColumnRenamed("node", "id"), "id")
-    counted = unique.join(members.select("id", "root"), "id", "left").join(_count_links(members), "id", "left")
+    compared = _compare(_blocks(unique)).checkpoint()
+    stars = components(compared.where("b is not null").select("a", "b")).withColumnRenamed("node", "id")
+    linked = compared.where("b is null").groupBy(F.col("a").alias("id")).agg(F.sum("linked").alias("linked"))
+    counted = unique.join(stars, "id", "left").join(linked, "id", "left")
     return rows.join(counted, "unit", "left").select(
         "vec_id",
-        (F.coalesce("linked", "copies", F.lit(1)) - 1).alias("n_links"),
+        (F.coalesce("linked", F.lit(1)) - 1).alias("n_links"),
         F.coalesce("root", "id", "vec_id").alias("component_id"),
         F.coalesce(F.col("vec_id") == F.coalesce("root", "id", "vec_id"), F.lit(True)).alias("kept"),
     )
