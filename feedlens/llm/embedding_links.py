@@ -11,8 +11,8 @@ component is spread over the blocks like all other vectors.
 Defined results for odd input: a vector that is null, zero or has a null, NaN
 or infinite component links with nothing; vectors of different length don't
 link; equal vectors are compared once and counted in full; rows with one id
-and different vectors are returned one by one; a null id links with nothing;
-an empty table gives an empty result.
+and different vectors are returned one by one, each with the links of its own
+vector; a null id links with nothing; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -163,20 +163,22 @@ def link_embeddings(vectors: DataFrame) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding)."""
     checkpoint_root(vectors.sparkSession)
     rows = _units(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")))
-    rows = rows.checkpoint()
-    sound = rows.where("vec_id is not null and unit is not null")
-    unique = sound.groupBy("unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    # One id with several vectors stands for the smallest of them in the graph.
-    unique = unique.groupBy("id").agg(F.min(F.struct("unit", "copies")).alias("v")).select("id", "v.*").checkpoint()
+    rows = rows.withColumn("unit", F.when(F.col("vec_id").isNotNull(), F.col("unit"))).checkpoint()
+    unique = rows.where("unit is not null").groupBy("unit").agg(F.min("vec_id").alias("smallest"), F.count("*").alias("copies"))
+    # Ids may be used again for other vectors, so each vector gets a number of its own.
+    unique = unique.withColumn("id", F.monotonically_increasing_id()).checkpoint()
     compared = _compare(_blocks(unique)).checkpoint()
     stars = components(compared.where("b is not null").select("a", "b")).withColumnRenamed("node", "id")
     linked = compared.where("b is null").groupBy(F.col("a").alias("id")).agg(F.sum("linked").alias("linked"))
-    counted = unique.join(stars, "id", "left").join(linked, "id", "left")
-    return rows.join(counted, "unit", "left").select(
+    members = unique.join(stars, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    named = members.groupBy("root").agg(F.min("smallest").alias("component_id"))
+    counted = members.join(named, "root").join(linked, "id")
+    component = F.coalesce("component_id", "vec_id")
+    return rows.join(counted.select("unit", "component_id", "linked"), "unit", "left").select(
         "vec_id",
         (F.coalesce("linked", F.lit(1)) - 1).alias("n_links"),
-        F.coalesce("root", "id", "vec_id").alias("component_id"),
-        F.coalesce(F.col("vec_id") == F.coalesce("root", "id", "vec_id"), F.lit(True)).alias("kept"),
+        component.alias("component_id"),
+        F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"),
     )
 
 
