@@ -212,7 +212,9 @@ def one_per_component(docs: DataFrame) -> DataFrame:
     """
     first = jaccard_components(docs).where("component_id = doc_id").select("doc_id").distinct()
     again = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0)))
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("again", again).where("again = 1")
+    # Longer than every name in use, so it replaces no column.
+    name = "again_" + max(docs.columns, key=len)
+    kept = docs.join(first, "doc_id", "left_semi").withColumn(name, again).where(F.col(name) == 1)
     return kept.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 

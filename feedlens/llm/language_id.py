@@ -190,8 +190,11 @@ def documents_in_known_languages(docs: DataFrame) -> DataFrame:
 
     Unknown ones go, and ambiguous ones of which no language has half the score.
     """
-    found = identify(docs, learn_from_documents(docs))
-    return found.where(f"lang_pred <> '{UNKNOWN}' and not (ambiguous and score < 0.5)").select(*docs.columns)
+    # Under neutral names no column of the documents is taken for a prediction.
+    names = [f"column_{i}" for i in range(len(docs.columns))]
+    found = identify(docs.toDF(*names), learn_from_documents(docs), names[docs.columns.index("text")])
+    known = found.where(f"lang_pred <> '{UNKNOWN}' and not (ambiguous and score < 0.5)")
+    return known.select(*names).toDF(*docs.columns)
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
