@@ -494,7 +494,7 @@ def _final_daily_counts(spark: SparkSession, base: str, emitted: DataFrame) -> D
 
 
 def stream_daily_complaint_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Closed days from the stream, plus the days a finished input leaves open."""
+    """Daily counts from the stream, completed by open days and lines that landed late."""
     ensure_utc(spark)
     root = scratch_path(spark, "stream-daily")
     counts = landing.daily_counts(landing.read_landing(spark, _landing(base)))
@@ -510,17 +510,14 @@ def stream_daily_complaint_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_complaint_anomaly_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Alerts raised batch by batch, plus those of days left open at the end."""
+    """Alerts of the streamed daily counts, completed by open days and lines that landed late."""
     ensure_utc(spark)
     root = scratch_path(spark, "stream-alerts")
     landing.alert_stream(
         spark, _landing(base), f"{root}/history", f"{root}/alerts", f"{root}/checkpoint"
     ).awaitTermination()
-    streamed = landing.read_alerts(spark, f"{root}/alerts")
     history = landing.read_history(spark, f"{root}/history")
-    final = landing.spike_alerts(_final_daily_counts(spark, base, history))
-    rest = final.join(streamed.select("region", "period"), ["region", "period"], "left_anti")
-    return streamed.unionByName(rest)
+    return landing.spike_alerts(_final_daily_counts(spark, base, history))
 
 
 def feedback_batch_run(spark: SparkSession, base: str) -> DataFrame:

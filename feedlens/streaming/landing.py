@@ -224,9 +224,13 @@ def daily_counts_batch(lines: DataFrame, lateness: dt.timedelta = dt.timedelta(d
 
 
 def close_open_days(emitted: DataFrame, all_days: DataFrame) -> DataFrame:
-    """Emitted rows plus the (day, region) rows a finished input left open."""
-    rest = all_days.join(emitted.select("feedback_date", "region"), ["feedback_date", "region"], "left_anti")
-    return emitted.select(*COUNT_COLUMNS).unionByName(rest.select(*COUNT_COLUMNS))
+    """The final (day, region) rows of a finished input, from the recount ``all_days``.
+
+    The recount has the days left open and the lines that landed after their
+    day was emitted.  Emitted rows stay where the input no longer has the day.
+    """
+    gone = emitted.join(all_days.select("feedback_date", "region"), ["feedback_date", "region"], "left_anti")
+    return all_days.select(*COUNT_COLUMNS).unionByName(gone.select(*COUNT_COLUMNS))
 
 
 # ---------------------------------------------------------------- alerts
