@@ -1,7 +1,8 @@
 """The row rules as SQL functions, for queries written with ``spark.sql``.
 
 They are temporary SQL functions, which Spark inlines into the query, so they
-run as fast as the Column functions of the same names.
+run as fast as the Column functions of the same names.  Such functions can't
+aggregate, so the net promoter score is written ``avg(nps_points(rating))``.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from feedlens.functions.text import MASKS, NON_TEXT_PATTERN, PLACEHOLDER_PATTERN, SPACES_PATTERN
+from feedlens.operators.taxonomy import DEFAULT_TAXONOMY, OTHER, keyword_pattern
 
 
 def _replaced(text: str, replacements: list[tuple[str, str]]) -> str:
@@ -18,6 +20,15 @@ def _replaced(text: str, replacements: list[tuple[str, str]]) -> str:
     return f"trim({text})"
 
 
+def _categorized(text: str) -> str:
+    """SQL for the category with the most keyword hits, ties to the earlier one."""
+    hits = [f'regexp_count(coalesce({text}, ""), r"{keyword_pattern(words)}")' for _, words in DEFAULT_TAXONOMY]
+    scored = [(h, -i, name) for i, (h, (name, _)) in enumerate(zip(hits, DEFAULT_TAXONOMY))]
+    # Without any hit, the highest priority wins.
+    structs = [f"named_struct('hits', {h}, 'prio', {prio}, 'name', '{name}')" for h, prio, name in [*scored, ("0", 1, OTHER)]]
+    return f"array_max(array({', '.join(structs)})).name"
+
+
 SQL_FUNCTIONS = {
     "mask_pii(t STRING) RETURNS STRING": _replaced("coalesce(t, '')", MASKS),
     "clean_text(t STRING) RETURNS STRING": _replaced(
@@ -29,10 +40,14 @@ SQL_FUNCTIONS = {
     "nps_group(r DOUBLE) RETURNS STRING": (
         "CASE WHEN r >= 5 THEN 'promoter' WHEN r = 4 THEN 'passive' WHEN r IS NOT NULL THEN 'detractor' END"
     ),
+    "nps_points(r DOUBLE) RETURNS DOUBLE": (
+        "CASE nps_group(r) WHEN 'promoter' THEN 100D WHEN 'passive' THEN 0D WHEN 'detractor' THEN -100D END"
+    ),
+    "categorize(t STRING) RETURNS STRING": _categorized("t"),
 }
 
 
 def register_functions(spark: SparkSession) -> None:
-    """Make ``mask_pii``, ``clean_text``, ``rating_sentiment`` and ``nps_group`` known to the session."""
+    """Make the functions of ``SQL_FUNCTIONS`` known to the session."""
     for signature, body in SQL_FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")

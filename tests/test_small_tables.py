@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from feedlens.functions.ratings import nps_group, nps_over_rated
 from feedlens.functions.sql import register_functions
+from feedlens.operators.taxonomy import DEFAULT_TAXONOMY, categorize
 from feedlens.operators import categories, dashboard, kpis, quality, segments
 
 COLUMNS = (
@@ -95,3 +97,14 @@ def test_sql_functions(spark):
         "positive",
         "detractor",
     )
+
+
+def test_sql_categories_and_promoter_score_equal_the_column_functions(spark):
+    register_functions(spark)
+    texts = [" ".join(words[:n]) for _, words in DEFAULT_TAXONOMY for n in (1, 3)] + ["", "nothing of note", None]
+    texts += [f"{a[1][0]} {b[1][0]}" for a, b in zip(DEFAULT_TAXONOMY[1:], DEFAULT_TAXONOMY)]
+    rows = spark.createDataFrame([(t, float(i % 6) or None) for i, t in enumerate(texts)], "t string, rating double")
+    found = rows.select(F.expr("categorize(t)"), categorize("t")).collect()
+    assert all(a == b for a, b in found) and len({a for a, _ in found}) == len(DEFAULT_TAXONOMY) + 1
+    score, wanted = rows.select(F.expr("avg(nps_points(rating))"), nps_over_rated(nps_group("rating"))).first()
+    assert abs(score - wanted) < 1e-9
