@@ -31,7 +31,7 @@ from feedlens.operators import (
     taxonomy,
     topics,
 )
-from feedlens.plans import batch
+from feedlens.plans import batch, daily, load
 from feedlens.plans.tables import VersionedTables
 from feedlens.session import ensure_utc, scratch_path
 from feedlens.sources import ingest, store
@@ -295,6 +295,26 @@ def upsert_feedback_store(spark: SparkSession, base: str) -> DataFrame:
     return preprocess.merge_feedback(store.feedback(spark, base), accepted)
 
 
+def daily_merge_history(spark: SparkSession, base: str) -> DataFrame:
+    """Daily runs over the landing history into a fresh store: what every run changed."""
+    ensure_utc(spark)
+    tables = VersionedTables(spark, scratch_path(spark, "daily-runs"))
+    return daily.merge_days(store.feedback_raw(spark, base), tables, store.feedback(spark, base))
+
+
+def load_feedback_store(spark: SparkSession, base: str) -> DataFrame:
+    """The result tables loaded into a fresh store that keeps its declared rules: row counts per table."""
+    ensure_utc(spark)
+    return load.load_tables(
+        spark,
+        VersionedTables(spark, scratch_path(spark, "feedback-store")),
+        store.feedback(spark, base),
+        store.topics(spark, base),
+        store.feedback_analysis(spark, base),
+        store.model_runs(spark, base),
+    )
+
+
 def data_quality_profile(spark: SparkSession, base: str) -> DataFrame:
     """One-row profile of landed lines and of what cleaning removed."""
     canonical = ingest_feedback_exports(spark, base)

@@ -37,17 +37,19 @@ OPERATOR_HANDLES = ["VoltaMobil", "NordLinkHelp", "SkyTelCare", "FunkwerkSupport
 EPOCH_MS_THRESHOLD = 100_000_000_000
 
 
-def map_exports(raw: DataFrame, limit: int | None = None) -> DataFrame:
+def map_exports(raw: DataFrame, limit: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Canonical rows of landed export lines, one per line, keyed by ingest_seq.
 
     created_at becomes a UTC timestamp (NULL when unparseable) and rating a
     double (NULL for blank or junk).  ``limit`` keeps the earliest landed
-    lines only (a bounded top-k by ingest_seq).
+    lines only (a bounded top-k by ingest_seq).  Columns named in ``keep`` come
+    first, as they are.
     """
     src = raw
     if limit is not None:
         src = src.orderBy("ingest_seq").limit(limit)
     return src.select(
+        *keep,
         "ingest_seq",
         "feedback_id",
         parsed_once(parse_event_time("created_at")).alias("created_at"),
