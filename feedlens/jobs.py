@@ -35,7 +35,7 @@ from feedlens.plans import batch, daily, load
 from feedlens.plans.tables import VersionedTables
 from feedlens.session import ensure_utc, scratch_path
 from feedlens.sources import ingest, store
-from feedlens.streaming import landing
+from feedlens.streaming import daily_counts, landing
 
 
 def analysed_frame(spark: SparkSession, base: str) -> DataFrame:
@@ -508,36 +508,22 @@ def stream_dedup_feedback(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{root}/sink")
 
 
-def _final_daily_counts(spark: SparkSession, base: str, emitted: DataFrame) -> DataFrame:
-    static = landing.daily_counts_batch(store.feedback_raw(spark, base))
-    return landing.close_open_days(emitted, static)
-
-
 def stream_daily_complaint_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Daily counts from the stream, completed by open days and lines that landed late."""
+    """Daily counts as the stream emitted and corrected them, and those of days still open."""
     ensure_utc(spark)
     root = scratch_path(spark, "stream-daily")
-    counts = landing.daily_counts(landing.read_landing(spark, _landing(base)))
-    (
-        counts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start(f"{root}/sink")
-        .awaitTermination()
-    )
-    return _final_daily_counts(spark, base, spark.read.parquet(f"{root}/sink"))
+    sink, checkpoint = f"{root}/sink", f"{root}/checkpoint"
+    daily_counts.counts_stream(spark, _landing(base), sink, checkpoint).awaitTermination()
+    return daily_counts.final_counts(spark, sink, checkpoint)
 
 
 def stream_complaint_anomaly_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Alerts of the streamed daily counts, completed by open days and lines that landed late."""
+    """Complaint spikes per region that the stream alerted, and those of days still open."""
     ensure_utc(spark)
     root = scratch_path(spark, "stream-alerts")
-    landing.alert_stream(
-        spark, _landing(base), f"{root}/history", f"{root}/alerts", f"{root}/checkpoint"
-    ).awaitTermination()
-    history = landing.read_history(spark, f"{root}/history")
-    return landing.spike_alerts(_final_daily_counts(spark, base, history))
+    history, alerts, checkpoint = (f"{root}/{name}" for name in ("history", "alerts", "checkpoint"))
+    daily_counts.alert_stream(spark, _landing(base), history, alerts, checkpoint).awaitTermination()
+    return daily_counts.final_alerts(spark, history, alerts, checkpoint)
 
 
 def feedback_batch_run(spark: SparkSession, base: str) -> DataFrame:

@@ -8,8 +8,8 @@ sink, so a stop and restart neither loses nor repeats rows.
 * :func:`enrichment_stream` - mask, clean and label every line (no de-dup)
 * :func:`dedup_stream`      - drop re-sent ids within a horizon of arrival
                               time, keeping per-id state only that long
-* :func:`daily_counts_stream` - late-tolerant daily counts per region
-* :func:`alert_batches`     - per-batch complaint-spike alerts per region
+
+Daily counts and alerts are in :mod:`feedlens.streaming.daily_counts`.
 """
 
 from __future__ import annotations
@@ -25,9 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedlens.functions.ratings import parse_rating
 from feedlens.functions.timestamps import parse_event_time
-from feedlens.operators import anomalies
-from feedlens.operators.preprocess import enrich_rows, mask_and_measure, normalise_dimension
-from feedlens.plans.tables import AppendLog
+from feedlens.operators.preprocess import enrich_rows, mask_and_measure
 from feedlens.sources.ingest import parsed_once
 from feedlens.schema import RAW_EXPORT_SCHEMA
 
@@ -153,162 +151,3 @@ def dedup(lines: DataFrame, horizon: dt.timedelta = dt.timedelta(days=7)) -> Dat
 def dedup_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str, once: bool = True,
                  horizon: dt.timedelta = dt.timedelta(days=7)) -> StreamingQuery:
     return _start(dedup(read_landing(spark, landing), horizon), sink, checkpoint, once=once)
-
-
-# ---------------------------------------------------------- daily counts
-
-COUNT_COLUMNS = ["feedback_date", "region", "feedback_count", "complaints"]
-
-
-def counted_lines(lines: DataFrame, lateness: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:
-    """Lines that count: parsed event time and arrival within the allowance.
-
-    A line counts when ``received_at <= end of its UTC event day + lateness``;
-    the rule depends only on the line, so counts do not depend on how lines
-    are cut into micro-batches.
-    """
-    typed = typed_lines(lines).filter(F.col("created_at").isNotNull())
-    day = F.to_date("created_at")
-    closes = F.to_timestamp(F.date_add(day, 1)) + F.make_dt_interval(secs=F.lit(float(lateness.total_seconds())))
-    return typed.select(
-        day.alias("feedback_date"),
-        closes.alias("closes_at"),
-        normalise_dimension("region").alias("region"),
-        F.coalesce(F.col("rating") <= 2, F.lit(False)).alias("is_low"),
-        "received_at",
-    ).filter(F.col("received_at") <= F.col("closes_at"))
-
-
-def daily_counts(
-    lines: DataFrame,
-    lateness: dt.timedelta = dt.timedelta(days=2),
-    disorder: dt.timedelta = dt.timedelta(hours=1),
-) -> DataFrame:
-    """Streaming counts per (day, region), emitted once the day has closed.
-
-    A day closes when lines arrive that were received later than its end plus
-    the lateness.  ``disorder`` is how far the landed files may stray from the
-    order of arrival.  Of several watermarks Spark follows the slowest, so a
-    second one on the arrival time, whose rows all go, keeps a line dated far
-    in the future from closing days early.
-    """
-    counted = counted_lines(lines, lateness).drop("received_at").withWatermark("closes_at", "0 seconds")
-    clock = (
-        lines.withWatermark("received_at", f"{int(disorder.total_seconds())} seconds")
-        .filter(F.col("received_at") < F.lit("0001-01-01").cast("timestamp"))
-        .select(
-            F.lit(None).cast("date").alias("feedback_date"),
-            F.col("received_at").alias("closes_at"),
-            F.lit(None).cast("string").alias("region"),
-            F.lit(False).alias("is_low"),
-        )
-    )
-    counted = counted.unionByName(clock)
-    return counted.groupBy("closes_at", "feedback_date", "region").agg(
-        F.count(F.lit(1)).alias("feedback_count"),
-        F.count(F.when(F.col("is_low"), 1)).alias("complaints"),
-    ).select(*COUNT_COLUMNS)
-
-
-def daily_counts_batch(lines: DataFrame, lateness: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:
-    """The same counts over a static input (all days closed)."""
-    return (
-        counted_lines(lines, lateness)
-        .groupBy("feedback_date", "region")
-        .agg(
-            F.count(F.lit(1)).alias("feedback_count"),
-            F.count(F.when(F.col("is_low"), 1)).alias("complaints"),
-        )
-        .select(*COUNT_COLUMNS)
-    )
-
-
-def close_open_days(emitted: DataFrame, all_days: DataFrame) -> DataFrame:
-    """The final (day, region) rows of a finished input, from the recount ``all_days``.
-
-    The recount has the days left open and the lines that landed after their
-    day was emitted.  Emitted rows stay where the input no longer has the day.
-    """
-    gone = emitted.join(all_days.select("feedback_date", "region"), ["feedback_date", "region"], "left_anti")
-    return all_days.select(*COUNT_COLUMNS).unionByName(gone.select(*COUNT_COLUMNS))
-
-
-# ---------------------------------------------------------------- alerts
-
-ALERT_COLUMNS = ["region", "period", "complaints", "expected", "z_score"]
-
-
-def spike_alerts(counts: DataFrame, window: int = 28, threshold: float = 3.0) -> DataFrame:
-    """(region, period) rows whose complaint z-score exceeds the threshold.
-
-    Each region's series runs from its first to its last day with complaints,
-    missing days counted 0; the robust rolling rule of the anomaly tables
-    applies per series.
-    """
-    with_complaints = counts.filter(F.col("complaints") > 0)
-    bounds = with_complaints.groupBy("region").agg(
-        F.min("feedback_date").alias("lo"), F.max("feedback_date").alias("hi")
-    )
-    calendar = bounds.select(
-        "region", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAYS"))).alias("period")
-    )
-    series = calendar.join(
-        with_complaints.select("region", F.col("feedback_date").alias("period"), "complaints"),
-        ["region", "period"],
-        "left",
-    ).select("region", "period", F.coalesce("complaints", F.lit(0)).cast("long").alias("complaints"))
-    scored = anomalies.score_series(series, window, threshold, by=["region"])
-    return scored.filter(F.col("z_score") > threshold).select(*ALERT_COLUMNS)
-
-
-HISTORY_SCHEMA = "batch_id long, feedback_date date, region string, feedback_count long, complaints long"
-ALERT_LOG_SCHEMA = "batch_id long, region string, period date, complaints long, expected double, z_score double"
-
-
-def alert_batches(history: str, alerts: str, window: int = 28, threshold: float = 3.0):
-    """A ``foreachBatch`` function: store closed day counts, append new alerts.
-
-    Both outputs are append-only logs written once per batch id
-    (:class:`~feedlens.plans.tables.AppendLog`): a batch replayed after a
-    restart finds its parts committed and adds nothing, so no day is alerted
-    twice and nothing is overwritten.  Alerts are raised only for the days
-    closed in this batch, scored against the stored history of their region.
-    """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tag = f"{batch_id:012d}"
-        hist_log, alert_log = AppendLog(spark, history), AppendLog(spark, alerts)
-        counts = batch.select(F.lit(batch_id).cast("long").alias("batch_id"), *COUNT_COLUMNS)
-        hist_log.append_once(counts, tag)
-        hist = hist_log.read(HISTORY_SCHEMA).filter(F.col("batch_id") <= batch_id)
-        new_keys = hist.filter(F.col("batch_id") == batch_id).select(
-            "region", F.col("feedback_date").alias("period")
-        )
-        if new_keys.isEmpty() or alert_log.done(tag):
-            return
-        fresh = spike_alerts(hist.drop("batch_id"), window, threshold).join(
-            new_keys.distinct(), ["region", "period"], "left_semi"
-        )
-        alert_log.append_once(fresh.select(F.lit(batch_id).cast("long").alias("batch_id"), *ALERT_COLUMNS), tag)
-
-    return run
-
-
-def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
-    """All alerts committed by the alert stream."""
-    return AppendLog(spark, alerts).read(ALERT_LOG_SCHEMA).select(*ALERT_COLUMNS)
-
-
-def read_history(spark: SparkSession, history: str) -> DataFrame:
-    """All closed day counts committed by the alert stream."""
-    return AppendLog(spark, history).read(HISTORY_SCHEMA).select(*COUNT_COLUMNS)
-
-
-def alert_stream(spark: SparkSession, landing: str, history: str, alerts: str, checkpoint: str,
-                 once: bool = True, lateness: dt.timedelta = dt.timedelta(days=2)) -> StreamingQuery:
-    """Daily counts of closed days feeding per-batch spike alerts."""
-    counts = daily_counts(read_landing(spark, landing), lateness)
-    w = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="1 minute")
-    return w.foreachBatch(alert_batches(history, alerts)).start()
