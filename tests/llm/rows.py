@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, batch int, kept string, size string, words string"
 
 
+def multiset(rows) -> Counter:
+    return Counter(map(repr, rows))
+
+
 def texts(seed: int = 1, n: int = 40) -> list[str]:
     rng = random.Random(seed)
     words = ["".join(rng.choices("abcdefghij", k=rng.randint(1, 8))) for _ in range(300)]
