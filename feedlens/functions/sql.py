@@ -2,15 +2,22 @@
 
 They are temporary SQL functions, which Spark inlines into the query, so they
 run as fast as the Column functions of the same names.  Such functions can't
-aggregate, so the net promoter score is written ``avg(nps_points(rating))``.
+aggregate, so ``nps(nps_group)`` is an Arrow function; a task holds the labels
+of a whole group, a few bytes per row, and Spark wants it in a SELECT of its
+own, without built-in aggregates.  ``avg(nps_points(rating))`` is the same score
+without either limit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlens.functions.text import MASKS, NON_TEXT_PATTERN, PLACEHOLDER_PATTERN, SPACES_PATTERN
 from feedlens.operators.taxonomy import DEFAULT_TAXONOMY, OTHER, keyword_pattern
+from feedlens.session import computed_once
 
 
 def _replaced(text: str, replacements: list[tuple[str, str]]) -> str:
@@ -47,7 +54,35 @@ SQL_FUNCTIONS = {
 }
 
 
+def _promoter_score(groups: pa.Array) -> float:
+    rated = len(groups) - groups.null_count
+    count = lambda group: pc.sum(pc.equal(groups, group)).as_py() or 0
+    return 100.0 * (count("promoter") - count("detractor")) / rated if rated else None
+
+
 def register_functions(spark: SparkSession) -> None:
-    """Make the functions of ``SQL_FUNCTIONS`` known to the session."""
+    """Make ``nps`` and the functions of ``SQL_FUNCTIONS`` known to the session."""
     for signature, body in SQL_FUNCTIONS.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {signature} RETURN {body}")
+    spark.udf.register("nps", F.arrow_udf(_promoter_score, "double"))
+
+
+REVIEW_LINES = """
+SELECT categorize(clean_text(text)) AS category,
+       mask_pii(text) RLIKE '<(email|url|phone|user)>' AS is_personal,
+       nps_group(rating) AS nps_group
+FROM {reviews}
+"""
+REVIEW_REPORT = """
+SELECT category, reviews, with_personal_data, nps
+FROM (SELECT category, count(*) AS reviews, count_if(is_personal) AS with_personal_data FROM {lines} GROUP BY category)
+JOIN (SELECT category, nps(nps_group) AS nps FROM {lines} GROUP BY category) USING (category)
+"""
+
+
+def review_report(reviews: DataFrame) -> DataFrame:
+    """Per complaint category: reviews, those with personal data in them, and their promoter score."""
+    spark = reviews.sparkSession
+    register_functions(spark)
+    lines = computed_once(spark.sql(REVIEW_LINES, reviews=reviews))
+    return spark.sql(REVIEW_REPORT, lines=lines)

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.functions.sql import register_functions
+from feedlens.functions.sql import register_functions, review_report
 from feedlens.operators import (
     anomalies,
     categories,
     clusters,
     dashboard,
+    emerging,
     enrich,
     evaluation,
     kpis,
@@ -28,12 +29,13 @@ from feedlens.operators import (
     segments,
     sentiment,
     split,
+    support,
     taxonomy,
     topics,
 )
 from feedlens.plans import batch, daily, load
 from feedlens.plans.tables import VersionedTables
-from feedlens.session import ensure_utc, scratch_path
+from feedlens.session import computed_once, ensure_utc, scratch_path
 from feedlens.sources import ingest, store
 from feedlens.streaming import daily_counts, landing
 
@@ -385,6 +387,22 @@ def complaint_categories(spark: SparkSession, base: str) -> DataFrame:
     return taxonomy.complaint_categories(store.spread(store.feedback(spark, base)))
 
 
+def emerging_complaint_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Per month the words and word pairs whose share of complaints rose sharply."""
+    return emerging.emerging_terms(analysed_frame(spark, base))
+
+
+def support_response_times(spark: SparkSession, base: str) -> DataFrame:
+    """Questions, answered share and median first-reply time per operator and month."""
+    ensure_utc(spark)
+    return support.response_times(store.support_tweets(spark, base))
+
+
+def review_report_sql(spark: SparkSession, base: str) -> DataFrame:
+    """Volume, personal data and promoter score of raw reviews per category, in plain SQL."""
+    return review_report(store.spread(store.product_reviews(spark, base)))
+
+
 # ------------------------------------------------- quality and evaluation
 
 
@@ -448,6 +466,13 @@ def insight_context(spark: SparkSession, base: str) -> DataFrame:
     return narrative.insight_context(analysed_frame(spark, base))
 
 
+def monthly_briefings(spark: SparkSession, base: str) -> DataFrame:
+    """A briefing per month, also written as one text file each."""
+    briefings = computed_once(narrative.monthly_briefings(analysed_frame(spark, base)))
+    narrative.write_briefings(briefings, scratch_path(spark, "briefings"))
+    return briefings.drop("title")
+
+
 # ----------------------------------------------------------------- models
 
 
@@ -465,10 +490,37 @@ def sentiment_top_terms(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "label string, rank int, term string, coefficient double")
 
 
-def pretrained_sentiment_scoring(spark: SparkSession, base: str) -> DataFrame:
-    """Sentiment of stored texts from the pluggable pretrained scorer."""
+def _review_model(spark: SparkSession, base: str) -> str:
+    """Path of a sentiment model trained on the rated reviews and saved."""
+    ensure_utc(spark)
+    reviews = store.spread(store.product_reviews(spark, base))
+    return pretrained.train_on_reviews(reviews, scratch_path(spark, "review-model"))
+
+
+def pretrained_sentiment_scoring(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Sentiment of stored texts by a saved model, by default one trained on the reviews."""
     feedback = store.spread(store.feedback(spark, base).select("feedback_id", "clean_text"))
-    return pretrained.score_texts(feedback)
+    return pretrained.score_with_model(feedback, model_path or _review_model(spark, base))
+
+
+def analyze_support_tweets(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Sentiment, complaint flag and category of customers' tweets, written as a table.
+
+    The sentiment model is loaded from ``model_path``; without one it is
+    trained on the rated reviews first.
+    """
+    model = sentiment.load_model(model_path or _review_model(spark, base))
+    folder = scratch_path(spark, "tweet-analysis")
+    support.analyse_tweets(store.spread(store.support_tweets(spark, base)), model).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def compare_sentiment_models(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Accuracy, macro-F1 and scoring time of a saved model and of the trained classifier."""
+    labelled = sentiment.labelled_feedback(store.spread(store.feedback(spark, base)))
+    return pretrained.compare_models(
+        labelled, model_path or _review_model(spark, base), scratch_path(spark, "compared-labels")
+    )
 
 
 def fit_complaint_topics(spark: SparkSession, base: str) -> DataFrame:

@@ -1,65 +1,97 @@
-"""Scoring with a pretrained three-class sentiment model, batch by batch.
-
-The scorer is pluggable: a factory that runs once per Python worker and
-returns a function from a list of texts to an ``(n, 3)`` array of class
-probabilities (negative, neutral, positive).  Texts travel to Python in
-Arrow batches (``mapInPandas``) and are scored ``batch_size`` at a time, so a
-neural model (e.g. an ONNX export driven by ``onnxruntime``) runs with
-vectorised inputs.  The default scorer is a small lexicon model that needs
-no downloaded weights.
+"""Sentiment models trained elsewhere, applied to feedback they have never seen.
+
+A saved classifier is loaded from a path and scores with Spark ML.  By default
+it is trained on product reviews, whose ratings label their texts
+(:func:`train_on_reviews`).
+
+Other models plug in through :func:`score_texts`: a factory that runs once per
+Python worker and returns a function from a list of texts to an ``(n, 3)``
+array of class probabilities (negative, neutral, positive).  Texts travel in
+Arrow batches and are scored ``batch_size`` at a time, so a neural model, such
+as an ONNX export, gets vectorised inputs.
 """
 
 from __future__ import annotations
 
-import re
+import time
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedlens.functions.ratings import rating_sentiment
+from feedlens.functions.text import clean_text
+from feedlens.operators import evaluation, sentiment, split
 
 Scorer = Callable[[Sequence[str]], np.ndarray]
 
-# Default lexicon: cue words of customer feedback that lean negative or
-# positive; a text's class probabilities are a softmax over cue counts.
-NEGATIVE_CUES = [
-    "bad", "worst", "terrible", "awful", "slow", "broken", "down", "outage", "rude",
-    "never", "nobody", "waiting", "error", "crash", "crashes", "failed", "fails",
-    "overcharged", "charged", "expensive", "cancel", "useless", "problem", "problems",
-    "unacceptable", "disappointed", "angry", "annoying", "drops", "dropped", "urgent",
-    "complaint", "refund", "wrong", "again", "still", "nothing", "poor",
-]
-POSITIVE_CUES = [
-    "good", "great", "excellent", "fast", "friendly", "helpful", "thanks", "thank",
-    "happy", "satisfied", "love", "perfect", "stable", "quick", "easy", "clear",
-    "fair", "recommend", "best", "nice", "reliable", "smooth", "solved", "zufrieden",
-]
-_WORD = re.compile(r"\w+")
-
-
-def lexicon_scorer() -> Scorer:
-    neg = set(NEGATIVE_CUES)
-    pos = set(POSITIVE_CUES)
-
-    def score(texts: Sequence[str]) -> np.ndarray:
-        out = np.zeros((len(texts), 3))
-        for i, t in enumerate(texts):
-            words = _WORD.findall((t or "").lower())
-            n = sum(w in neg for w in words)
-            p = sum(w in pos for w in words)
-            logits = np.array([1.2 * n, 0.6, 1.2 * p])
-            e = np.exp(logits - logits.max())
-            out[i] = e / e.sum()
-        return out
-
-    return score
+
+def labelled_reviews(reviews: DataFrame) -> DataFrame:
+    """(label, clean_text) of rated reviews, labelled like feedback."""
+    rated = reviews.filter(F.col("rating").isNotNull())
+    return rated.select(rating_sentiment("rating").alias("label"), clean_text("text").alias("clean_text"))
+
+
+def train_on_reviews(reviews: DataFrame, path: str) -> str:
+    """Fit a sentiment classifier on rated reviews and save it at ``path``, which is returned."""
+    sentiment.save_model(sentiment.fit(labelled_reviews(reviews)), path)
+    return path
+
+
+def score_with_model(feedback: DataFrame, path: str) -> DataFrame:
+    """(feedback_id, sentiment columns) of feedback, by the classifier saved at ``path``."""
+    scored = sentiment.predict(sentiment.load_model(path), feedback.select("feedback_id", "clean_text"))
+    return scored.drop("clean_text")
+
+
+def compare_models(labelled: DataFrame, pretrained_path: str, store: str) -> DataFrame:
+    """A saved classifier against one trained on this feedback, on the same hold-out.
+
+    ``labelled`` holds feedback_id, label and clean_text.  Every predicted label
+    is stored below ``store``, one folder per model; accuracy and macro-F1 are
+    worked out from there.  ``seconds`` is the time that scoring and storing took.
+    """
+    spark = labelled.sparkSession
+    sides = split.stratified_split(labelled)
+    test = sides.filter("side = 'test'").drop("side")
+    models: dict[str, PipelineModel] = {
+        sentiment.MODEL_NAME: sentiment.fit(sides.filter("side = 'train'").drop("side")),
+        "pretrained": sentiment.load_model(pretrained_path),
+    }
+    reports = []
+    for name, model in models.items():
+        folder = f"{store.rstrip('/')}/model_name={name}"
+        start = time.monotonic()
+        predicted = sentiment.predict(model, test).select(
+            "feedback_id", F.col("label").alias("actual"), F.col("sentiment_label").alias("predicted")
+        )
+        predicted.write.parquet(folder)
+        seconds = time.monotonic() - start
+        confusion = evaluation.confusion_matrix(spark.read.parquet(folder))
+        report = evaluation.classification_report(confusion)
+        figure = lambda label: F.max(F.when(F.col("label") == label, F.col("f1_score")))
+        n_test = spark.read.parquet(folder).count()
+        reports.append(
+            report.agg(
+                F.lit(name).alias("model_name"),
+                F.lit(n_test).cast("long").alias("n_test"),
+                figure("accuracy").alias("accuracy"),
+                figure("macro avg").alias("macro_f1"),
+                F.lit(seconds).alias("seconds"),
+            )
+        )
+    return reduce(DataFrame.unionByName, reports)
 
 
 def score_texts(
     df: DataFrame,
+    scorer_factory: Callable[[], Scorer],
     text_col: str = "clean_text",
     key: str = "feedback_id",
-    scorer_factory: Callable[[], Scorer] = lexicon_scorer,
     batch_size: int = 32,
 ) -> DataFrame:
     """(key, sentiment_label, sentiment_score, sentiment_confidence) per row.

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -97,15 +99,58 @@ def test_topic_laws(spark, sf0001):
         assert len(r.top_terms.split(", ")) <= 8
 
 
-def test_pretrained_scoring(spark):
-    df = spark.createDataFrame(
-        [("a", "great fast and friendly"), ("b", "terrible outage again"), ("c", None)],
-        "feedback_id string, clean_text string",
-    )
-    got = {r.feedback_id: r for r in pretrained.score_texts(df, batch_size=2).collect()}
-    assert got["a"].sentiment_label == "positive" and got["b"].sentiment_label == "negative"
-    assert got["c"].sentiment_label == "neutral"
-    assert all(-1 <= r.sentiment_score <= 1 for r in got.values())
+def test_plugged_in_scorer(spark):
+    def scorer():
+        # Made up for the test: negative when the text says so, else undecided.
+        return lambda texts: np.array([[0.8, 0.1, 0.1] if "bad" in t else [0.2, 0.6, 0.2] for t in texts])
+
+    df = spark.createDataFrame([("a", "good"), ("b", "too bad"), ("c", None)], "feedback_id string, clean_text string")
+    got = {r.feedback_id: tuple(r)[1:] for r in pretrained.score_texts(df, scorer, batch_size=2).collect()}
+    assert got == {"a": ("neutral", 0.0, 0.6), "b": ("negative", -0.7, 0.8), "c": ("neutral", 0.0, 0.6)}
+
+
+@pytest.fixture(scope="module")
+def review_model(spark, sf001, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("model") / "reviews")
+    reviews = store.product_reviews(spark, sf001)
+    kept, held_out = reviews.randomSplit([0.8, 0.2], seed=1)
+    return pretrained.train_on_reviews(kept.coalesce(2), path), held_out
+
+
+def accuracy(scored):
+    """(share labelled right, share of the most frequent label)."""
+    pairs = Counter(map(tuple, scored.collect()))
+    total = pairs.total()
+    actual = Counter(a for (a, _), n in pairs.items() for _ in range(n))
+    return sum(n for (a, p), n in pairs.items() if a == p) / total, max(actual.values()) / total
+
+
+def test_review_model_labels_unseen_reviews(review_model):
+    path, held_out = review_model
+    scored = sentiment.predict(sentiment.load_model(path), pretrained.labelled_reviews(held_out))
+    right, majority = accuracy(scored.select("label", "sentiment_label"))
+    assert right >= majority + 0.1
+
+
+def test_tweets_scored_by_a_saved_model(spark, sf001, review_model):
+    got = jobs.analyze_support_tweets(spark, sf001, review_model[0]).toPandas()
+    assert len(got) and got.feedback_id.is_unique and not got.text.str.contains(r"@\w").any()
+    assert (got.is_complaint == (got.sentiment_label == "negative")).all()
+    per_text = got.groupby("clean_text")[["sentiment_label", "sentiment_score"]].nunique()
+    assert (per_text == 1).all().all()
+
+
+def test_compared_models(spark, sf001, review_model, scratch_dir):
+    labelled = sentiment.labelled_feedback(store.feedback(spark, sf001)).coalesce(4).cache()
+    rows = {r.model_name: r for r in pretrained.compare_models(labelled, review_model[0], scratch_dir).collect()}
+    labelled.unpersist()
+    stored = spark.read.parquet(scratch_dir)
+    assert set(rows) == {"tfidf_logreg", "pretrained"}
+    for name, row in rows.items():
+        own = stored.filter(F.col("model_name") == name)
+        right, majority = accuracy(own.select("actual", "predicted"))
+        assert row.n_test == own.count() and row.accuracy == pytest.approx(right) and row.seconds > 0
+    assert rows["tfidf_logreg"].accuracy >= majority + 0.1
 
 
 def test_batch_run_writes_consistent_store(spark, sf0001, scratch_dir):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens.functions.ratings import nps_group, nps_over_rated
-from feedlens.functions.sql import register_functions
+from feedlens.functions.sql import register_functions, review_report
 from feedlens.operators.taxonomy import DEFAULT_TAXONOMY, categorize
 from feedlens.operators import categories, dashboard, kpis, quality, segments
 
@@ -108,3 +108,19 @@ def test_sql_categories_and_promoter_score_equal_the_column_functions(spark):
     assert all(a == b for a, b in found) and len({a for a, _ in found}) == len(DEFAULT_TAXONOMY) + 1
     score, wanted = rows.select(F.expr("avg(nps_points(rating))"), nps_over_rated(nps_group("rating"))).first()
     assert abs(score - wanted) < 1e-9
+
+
+def test_promoter_score_aggregates_in_sql(spark):
+    register_functions(spark)
+    got = spark.sql(
+        "SELECT k, nps(g) FROM VALUES (1, 'promoter'), (1, 'passive'), (1, 'detractor'), (1, 'promoter'), (1, NULL), "
+        "(2, NULL), (3, 'detractor') AS t(k, g) GROUP BY k ORDER BY k"
+    )
+    assert [tuple(r) for r in got.collect()] == [(1, 25.0), (2, None), (3, -100.0)]
+
+
+def test_review_report(spark):
+    rows = [(5.0, "bill"), (1.0, "the BILL, call 0171 2345678"), (None, "nice"), (3.0, None), (5.0, "<user> on a bill")]
+    got = {r.category: tuple(r)[1:] for r in review_report(spark.createDataFrame(rows, "rating double, text string")).collect()}
+    (billing,) = set(got) - {"other"}
+    assert got == {billing: (3, 2, pytest.approx(100 / 3)), "other": (2, 0, -100.0)}
