@@ -43,7 +43,7 @@ KEYS = 3
 #: Frequent shingles that are put last, the most frequent ones if there are more.
 FREQUENT = 1 << 18
 _LOCAL_REPEATS = 4
-_COUNT_AT = 1 << 22
+_COUNT_AT = 1 << 19
 
 
 def _frequent(docs: DataFrame) -> np.ndarray:
