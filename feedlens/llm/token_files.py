@@ -18,6 +18,7 @@ side by side; an empty table gives readable files without rows.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,8 @@ from feedlens.llm.word_tokens import WORD_BPE, tokenizer_file, word_ids
 from feedlens.session import scratch_path
 
 END_ID = 1
+#: Different words that a task holds before it adds up their ids.
+_PARTS = 200_000
 
 _LENGTHS = np.stack([(np.arange(256) >> shift & 3) + 1 for shift in (0, 2, 4, 6)], axis=1).astype(np.uint8)
 
@@ -61,14 +64,24 @@ def id_ranks(docs: DataFrame, path: str) -> np.ndarray:
     """All ids that occur, most frequent first, ties by id.  As long as the vocabulary at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
+        words, parts, ends = word_ids(path), Counter(), 0
+
+        def counted() -> pa.RecordBatch:
+            total = words.count(parts)
+            found = np.flatnonzero(total)
+            return pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(total[found], pa.int64())], ["id", "n"])
+
+        # A word's ids are looked up once for all its occurrences.
         for batch in batches:
+            ends += batch.num_rows
             for text in batch["text"].to_pylist():
-                seen = np.bincount(_ids(path, text), minlength=total.size)
-                seen[: total.size] += total
-                total = seen
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(total[found], pa.int64())], ["id", "n"])
+                parts.update(words.parts(text or ""))
+                if len(parts) > _PARTS:
+                    yield counted()
+                    parts.clear()
+        yield counted()
+        if ends:
+            yield pa.RecordBatch.from_arrays([pa.array([END_ID], pa.int64()), pa.array([ends], pa.int64())], ["id", "n"])
 
     counted = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     table = counted.toArrow()

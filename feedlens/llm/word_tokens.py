@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -80,10 +81,20 @@ class WordIds(dict):
     def _encode(self, part: str) -> bytes:
         return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, _ID).tobytes()
 
+    @staticmethod
+    def parts(text: str) -> list[str]:
+        """The parts of a text, whose ids one after another are those of the text."""
+        return text.replace("\n", " ").split(" ")
+
     def encode(self, text: str) -> np.ndarray:
         """Ids of the whole text."""
-        parts = text.replace("\n", " ").split(" ")
-        return np.frombuffer(b"".join([self[p] for p in parts]), _ID)
+        return np.frombuffer(b"".join([self[p] for p in self.parts(text)]), _ID)
+
+    def count(self, parts: Counter[str]) -> np.ndarray:
+        """How often each id occurs in parts that occur so many times."""
+        ids = [self[p] for p in parts]
+        times = np.repeat(np.fromiter(parts.values(), np.int64, len(parts)), [len(i) // _ID.itemsize for i in ids])
+        return np.bincount(np.frombuffer(b"".join(ids), _ID), times).astype(np.int64)
 
 
 @lru_cache(maxsize=2)
