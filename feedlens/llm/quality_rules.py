@@ -84,8 +84,11 @@ def _repeated_words(words: Column) -> Column:
 
         return _bound(_bound(pairs, twins), length)
 
-    windows = F.transform(
-        F.sequence(F.lit(1), size - (WINDOW - 1)), lambda i: F.xxhash64(F.slice(words, i, WINDOW))
+    starts = F.sequence(F.lit(1), size - (WINDOW - 1))
+    # Each word is hashed once, not once per window.
+    windows = _bound(
+        F.transform(words, lambda w: F.xxhash64(w)),
+        lambda hashes: F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i, WINDOW))),
     )
     any_twice = lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), covered(w)).otherwise(F.lit(0).cast("long"))
     return F.when(size > WINDOW, _bound(windows, any_twice)).otherwise(F.lit(0).cast("long"))
