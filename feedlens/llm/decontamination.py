@@ -154,7 +154,9 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataF
         .agg(F.array_sort(F.collect_set(item)).alias("items"))
         .select("found", F.size("items").cast("long").alias("n_items"), F.array_join("items", ",").alias("items"))
     )
-    return judged.join(items_of, "found", "left").select(
+    # Clean documents have nothing to look up, so they take no part in the join.
+    hit = judged.filter("n_hit > 0").join(_stored(items_of, "found-items"), "found")
+    return hit.unionByName(judged.filter("n_hit = 0"), allowMissingColumns=True).select(
         "doc_id",
         "n_words",
         "n_hit",
