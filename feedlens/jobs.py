@@ -70,12 +70,30 @@ def full_frame(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _written(df: DataFrame, name: str, output: str | None) -> DataFrame:
+    """``df`` written as Parquet to ``output``, or else to a fresh folder, and read back."""
+    folder = output or scratch_path(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def _store_at(spark: SparkSession, output: str | None) -> VersionedTables:
+    """The store that a job writes to: ``output``, or else a fresh folder."""
+    return VersionedTables(spark, output or scratch_path(spark, "feedback-store"))
+
+
 # ------------------------------------------------------------------ KPIs
 
 
-def kpi_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Headline KPIs in percent: volume, mean rating, CSAT, NPS over rated rows, negative and complaint share, mean sentiment."""
-    return kpis.kpi_summary(analysed_frame(spark, base))
+def kpi_summary(spark: SparkSession, base: str, report: str | None = None) -> DataFrame:
+    """Headline KPIs in percent, also written as a JSON report.
+
+    Volume, mean rating, CSAT, NPS over rated rows, negative and complaint
+    share, mean sentiment.
+    """
+    summary = computed_once(kpis.kpi_summary(analysed_frame(spark, base)))
+    batch.write_json_report(summary, report or scratch_path(spark, "kpi-report"))
+    return summary
 
 
 def monthly_trend(spark: SparkSession, base: str) -> DataFrame:
@@ -134,6 +152,11 @@ def segment_table(spark: SparkSession, base: str) -> DataFrame:
     return segments.segment_table(analysed_frame(spark, base))
 
 
+def segment_table_by_region_plan(spark: SparkSession, base: str) -> DataFrame:
+    """The segment table per region and plan."""
+    return segments.segment_table(analysed_frame(spark, base), ["region", "plan"])
+
+
 def segment_satisfaction(spark: SparkSession, base: str) -> DataFrame:
     """Satisfaction per (segment, plan) with fractions and NPS over all rows."""
     return segments.segment_satisfaction(analysed_frame(spark, base))
@@ -236,9 +259,11 @@ def repeat_contact_rate(spark: SparkSession, base: str) -> DataFrame:
     return quality.repeat_contact_rate(store.feedback_raw(spark, base))
 
 
-def search_feedback_text(spark: SparkSession, base: str) -> DataFrame:
-    """Explorer: the newest 1000 selected rows (no text query by default)."""
-    return dashboard.search_feedback_text(dashboard.selection(full_frame(spark, base)))
+def search_feedback_text(spark: SparkSession, base: str, export: str | None = None) -> DataFrame:
+    """Explorer: the newest 1000 selected rows (no text query by default); all matches are exported as CSV."""
+    selected = dashboard.selection(full_frame(spark, base))
+    dashboard.export_csv(dashboard.search_matches(selected), export or scratch_path(spark, "matches"))
+    return dashboard.search_feedback_text(selected)
 
 
 def negative_examples_for_month(spark: SparkSession, base: str) -> DataFrame:
@@ -254,47 +279,64 @@ def topic_examples(spark: SparkSession, base: str) -> DataFrame:
     return dashboard.topic_examples(dashboard.selection(full_frame(spark, base)), label)
 
 
+def topic_examples_by_id(spark: SparkSession, base: str, topic_id: int | None = None) -> DataFrame:
+    """Up to eight feedback rows of one topic, or of each, chosen by id rather than label."""
+    return dashboard.topic_examples_by_id(dashboard.selection(full_frame(spark, base)), topic_id)
+
+
 # ------------------------------------------------------- ingest and cleaning
 
 
-def ingest_feedback_exports(spark: SparkSession, base: str) -> DataFrame:
-    """Landed export lines mapped onto canonical columns with typed time and rating."""
+def _exports(spark: SparkSession, base: str) -> DataFrame:
     ensure_utc(spark)
     return ingest.map_exports(store.spread(store.feedback_raw(spark, base)))
 
 
-def ingest_product_reviews(spark: SparkSession, base: str) -> DataFrame:
-    """Review dump lines mapped onto canonical rows with epoch times and stable ids."""
+def ingest_feedback_exports(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Landed export lines as a table of canonical columns with typed time and rating."""
+    return _written(_exports(spark, base), "exports", output)
+
+
+def _reviews(spark: SparkSession, base: str) -> DataFrame:
     ensure_utc(spark)
     reviews = store.product_reviews(spark, base)
     unit = ingest.epoch_unit(reviews)
     return ingest.map_reviews(store.spread(ingest.row_identity(reviews)), unit)
 
 
-def ingest_support_tweets(spark: SparkSession, base: str) -> DataFrame:
-    """Inbound tweets to the operator accounts mapped onto canonical rows."""
+def ingest_product_reviews(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Review dump lines as a table of canonical rows with epoch times and stable ids."""
+    return _written(_reviews(spark, base), "reviews", output)
+
+
+def _tweets(spark: SparkSession, base: str) -> DataFrame:
     ensure_utc(spark)
     return ingest.map_tweets(store.spread(store.support_tweets(spark, base)))
 
 
-def unify_feedback_sources(spark: SparkSession, base: str) -> DataFrame:
-    """Canonical rows of all three sources stacked and tagged by source."""
-    return ingest.unify_sources(
-        ingest_feedback_exports(spark, base),
-        ingest_product_reviews(spark, base),
-        ingest_support_tweets(spark, base),
-    )
+def ingest_support_tweets(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Inbound tweets to the operator accounts as a table of canonical rows."""
+    return _written(_tweets(spark, base), "tweets", output)
+
+
+def unify_feedback_sources(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """One table with the canonical rows of all three sources, tagged by source."""
+    sources = (rows(spark, base) for rows in (_exports, _reviews, _tweets))
+    return _written(ingest.unify_sources(*sources), "all-sources", output)
 
 
-def preprocess_feedback(spark: SparkSession, base: str) -> DataFrame:
-    """Landed lines validated, masked, de-duplicated and enriched into cleaned rows."""
-    return preprocess.preprocess(ingest_feedback_exports(spark, base))
+def preprocess_feedback(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Landed lines validated, masked, de-duplicated and enriched into a table of cleaned rows."""
+    return _written(preprocess.preprocess(_exports(spark, base)), "cleaned-feedback", output)
 
 
-def upsert_feedback_store(spark: SparkSession, base: str) -> DataFrame:
-    """The stored feedback table after merging the cleaned landed batch."""
-    accepted, _ = preprocess.split_batch(preprocess_feedback(spark, base))
-    return preprocess.merge_feedback(store.feedback(spark, base), accepted)
+def upsert_feedback_store(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """The stored feedback table after merging the cleaned landed batch; what the merge rejects is set aside."""
+    tables = _store_at(spark, output)
+    accepted, quarantined = preprocess.split_batch(preprocess_feedback(spark, base))
+    tables.write("quarantine", quarantined)
+    tables.write("feedback", preprocess.merge_feedback(store.feedback(spark, base), accepted))
+    return tables.read("feedback")
 
 
 def daily_merge_history(spark: SparkSession, base: str) -> DataFrame:
@@ -319,7 +361,7 @@ def load_feedback_store(spark: SparkSession, base: str) -> DataFrame:
 
 def data_quality_profile(spark: SparkSession, base: str) -> DataFrame:
     """One-row profile of landed lines and of what cleaning removed."""
-    canonical = ingest_feedback_exports(spark, base)
+    canonical = _exports(spark, base)
     return preprocess.quality_profile(canonical, preprocess.preprocess(canonical))
 
 
@@ -446,9 +488,11 @@ def stratified_holdout_split(spark: SparkSession, base: str) -> DataFrame:
 DEFAULT_QUESTION = "What changed last month?"
 
 
-def summarize_findings(spark: SparkSession, base: str) -> DataFrame:
-    """The written findings of the analysed feedback."""
-    return narrative.summarize_findings(analysed_frame(spark, base))
+def summarize_findings(spark: SparkSession, base: str, report: str | None = None) -> DataFrame:
+    """The written findings of the analysed feedback, also written as a markdown report."""
+    findings = computed_once(narrative.ordered_findings(analysed_frame(spark, base)))
+    batch.write_markdown_report(findings, report or scratch_path(spark, "summary"))
+    return findings.orderBy("pos").drop("pos")
 
 
 def question_period(spark: SparkSession, base: str) -> DataFrame:
@@ -476,9 +520,18 @@ def monthly_briefings(spark: SparkSession, base: str) -> DataFrame:
 # ----------------------------------------------------------------- models
 
 
-def train_sentiment_model(spark: SparkSession, base: str) -> DataFrame:
-    """Train, evaluate on the hold-out and refit; returns the run-log row."""
-    _, run = sentiment.train_and_evaluate(store.spread(store.feedback(spark, base)))
+def train_sentiment_model(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Train, evaluate on the hold-out and refit; returns the row added to the run log.
+
+    The model is saved in ``models/<run_id>`` of the output store, whose run log
+    starts with the stored runs.
+    """
+    tables = _store_at(spark, output)
+    model, run = sentiment.train_and_evaluate(store.spread(store.feedback(spark, base)))
+    if not tables.exists("model_runs"):
+        tables.write("model_runs", store.model_runs(spark, base))
+    tables.append("model_runs", run)
+    sentiment.save_model(model, f"{tables.root}/models/{run.first().run_id}")
     return run
 
 
@@ -523,10 +576,13 @@ def compare_sentiment_models(spark: SparkSession, base: str, model_path: str | N
     )
 
 
-def fit_complaint_topics(spark: SparkSession, base: str) -> DataFrame:
-    """Complaint topics from distributed NMF on complaint tf-idf."""
-    topic_table, _ = topics.fit_topics(complaint_documents(spark, base))
-    return topic_table
+def fit_complaint_topics(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """The new topics table, from distributed NMF on complaint tf-idf; each complaint's topic is stored beside it."""
+    tables = _store_at(spark, output)
+    topic_table, assignment = topics.fit_topics(complaint_documents(spark, base))
+    tables.write("complaint_topics", assignment)
+    tables.write("topics", topic_table)
+    return tables.read("topics").orderBy("topic_id")
 
 
 def embedding_topic_clusters(spark: SparkSession, base: str) -> DataFrame:
@@ -535,9 +591,20 @@ def embedding_topic_clusters(spark: SparkSession, base: str) -> DataFrame:
     return topic_table
 
 
-def build_feedback_analysis(spark: SparkSession, base: str) -> DataFrame:
-    """The per-row analysis table: sentiment, complaint flag, category, topic."""
-    return batch.build_analysis(store.spread(store.feedback(spark, base)))
+def build_feedback_analysis(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """The new per-row analysis table, stored with the topics that its rows refer to."""
+    tables = _store_at(spark, output)
+    batch.write_analysis(tables, store.spread(store.feedback(spark, base)))
+    return tables.read("feedback_analysis")
+
+
+def recategorize_analysis(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Rows per old and new complaint category after the taxonomy has been applied anew."""
+    renewed = taxonomy.recategorized(store.feedback_analysis(spark, base), store.feedback(spark, base))
+    tables = _store_at(spark, output)
+    changed = computed_once(renewed)
+    tables.write("feedback_analysis", changed.drop("old_category"))
+    return taxonomy.category_moves(changed)
 
 
 def _landing(base: str) -> str:

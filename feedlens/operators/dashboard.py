@@ -318,6 +318,14 @@ def topic_examples(sel: DataFrame, label: str, n: int = 8) -> DataFrame:
     )
 
 
+def topic_examples_by_id(sel: DataFrame, topic_id: int | None = None, n: int = 8) -> DataFrame:
+    """Up to ``n`` example rows of a topic, or of every topic that occurs."""
+    rows = sel.filter(F.col("topic_id").isNotNull() if topic_id is None else F.col("topic_id") == topic_id)
+    oldest = Window.partitionBy("topic_id").orderBy("created_at", "feedback_id")
+    columns = ["topic_id", "topic_label", "feedback_id", "created_at", "channel", "rating", "text"]
+    return rows.select(*columns, F.row_number().over(oldest).alias("place")).filter(F.col("place") <= n).drop("place")
+
+
 def negative_examples_for_month(
     frame: DataFrame, month: str | None = None, limit: int = 5
 ) -> DataFrame:
