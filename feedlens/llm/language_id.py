@@ -94,10 +94,15 @@ def codewords(n: int) -> np.ndarray:
     return np.stack(columns, axis=1).astype(np.int8)
 
 
+def _values(column: pa.Array) -> Iterator:
+    """The values of a column, one at a time, so that a batch of texts isn't held twice."""
+    return (value.as_py() for value in column)
+
+
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
     for batch in batches:
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+        for lang, text in zip(_values(batch["lang"]), _values(batch["text"])):
             total = counts.setdefault(lang, np.zeros(BUCKETS, np.int64))
             for grams in _chunks(text):
                 if grams.size < BUCKETS:
@@ -167,7 +172,7 @@ def identify(docs: DataFrame, model: CodeModel | None, text_col: str = "text") -
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_predict(shipped.value, t) for t in batch[text_col].to_pylist()]
+            found = [_predict(shipped.value, t) for t in _values(batch[text_col])]
             columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.string(), pa.float64(), pa.bool_()))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added])
 

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 TOKENIZER_DIR = "TOKENIZER_DIR"
 WORD_BPE = "word_bpe_49k.json"
 #: Parts in each of the two halves of a worker's memory.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 _ID = np.dtype("<u4")
 
 
