@@ -4,6 +4,10 @@ Every stage takes ``(spark, docs, base)`` with the rows its predecessor kept
 and returns a DataFrame; all but the last return the columns of the
 ``documents`` table.  Between stages the rows are written as Parquet to shared
 storage, so a lost executor never repeats an earlier stage.
+
+Documents without a text or a known language, and those that fail the quality
+rules, go; of repeated rows one stays; an empty table gives no sequences.  All
+columns of the documents are carried along under their own names.
 """
 
 from __future__ import annotations
@@ -16,8 +20,19 @@ from feedlens.llm.word_tokens import WORD_BPE, tokenizer_file
 from feedlens.session import scratch_path
 
 
+#: Text that travels to a Python worker at once.  Long documents would otherwise
+#: make batches of any size, which idle workers never quite give back.
+BATCH_BYTES = 4 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Bound the batches that stages hand to Python workers."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents whose language isn't recognised."""
+    small_batches(spark)
     return language_id.documents_in_known_languages(docs)
 
 
@@ -28,17 +43,22 @@ def good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    small_batches(spark)
     return jaccard_join.one_per_component(docs)
 
 
 def no_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cut passages that stand in an earlier document, and count characters anew."""
+    small_batches(spark)
     cut = suffix_index.cut_repeats(docs)
+    if "n_chars" not in docs.columns:
+        return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def packed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Tokenise and pack into training sequences."""
+    small_batches(spark)
     return packing.pack_documents(docs, tokenizer_file(WORD_BPE))
 
 
