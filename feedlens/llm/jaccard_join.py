@@ -97,6 +97,12 @@ def _signatures(docs: DataFrame, frequent: Broadcast) -> DataFrame:
     return docs.mapInArrow(sign, "doc_id long, n long, digest binary, keys array<long>, leading array<long>")
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    folder = scratch_path(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (a, b) of documents whose whole sets are similar enough."""
 
@@ -114,7 +120,10 @@ def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 ok.append(100 * both >= PERCENT * (a.size + b.size - both) > 0)
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Written first, the ids have a known size: while they are small, the join sends
+    # them to the documents and no text is shuffled.
+    pairs = _stored(pairs, "pairs")
+    wanted = _stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-documents")
     known = docs.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, tokens binary")
     side = lambda x: known.select(F.col("doc_id").alias(x), F.col("tokens").alias(f"tokens_{x}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(similar, "a long, b long")
@@ -195,7 +204,6 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
         .join(side("b"), "group_b")
         .where(_fitting("n_a", "n_b"))
         .select("a", "b")
-        .checkpoint()
     )
     stars = components(copies.unionByName(links).unionByName(_linked(docs, opened)))
     return (
