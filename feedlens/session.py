@@ -4,7 +4,8 @@ All event-time semantics of the library are UTC (days, Monday weeks,
 ``yyyy-MM`` months), so jobs pin the session time zone.  Folders for
 checkpoints, stream state and intermediate tables are taken from the
 cluster's ``spark.checkpoint.dir`` setting, which must point at shared
-storage; nothing is ever written to a machine-local temporary folder.
+storage.  Only a session on a single machine may leave it unset; it gets a
+temporary folder there.
 """
 
 from __future__ import annotations
