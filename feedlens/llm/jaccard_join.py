@@ -4,11 +4,13 @@
 2. Similar documents are partitioned into groups: those that share a minimal
    hash are compared with the first of them, and linked ones form a group.
 3. Each group stores the union of its members' leading tokens: the matrix.
-   Two sets that are similar enough share at least ``OVERLAP`` of their
-   leading tokens in any common order, so the overlap of two groups' unions
-   bounds that of their members.
-4. Only pairs of groups that reach the bound are opened, and their members of
-   fitting size are compared exactly.
+   In any common order, two sets that are similar enough share at least
+   ``OVERLAP`` of their leading tokens, and of the smaller set the very first
+   ones suffice.  So the overlap of two groups' unions bounds that of their
+   members.
+4. Only pairs of groups that reach the bound are opened.  First the members of
+   each meet the other's first document; groups that this doesn't connect are
+   opened whole, and their members of fitting size are compared exactly.
 
 The common order puts frequent shingles last, which keeps a passage that
 thousands of documents share out of the matrix unless a document consists of
@@ -134,36 +136,91 @@ def _fitting(a: str, b: str) -> str:
     return f"100 * least({a}, {b}) >= {PERCENT} * greatest({a}, {b})"
 
 
-def _group_overlaps(matrix: DataFrame) -> DataFrame:
-    """(a, b, shared) for groups that have tokens of ``matrix`` (token, group) in common."""
+def _matrix(members: DataFrame) -> DataFrame:
+    """(token, group, small, low, high): one cell per leading token of a group.
+
+    ``small`` is 1 if the token counts where a member is the smaller set of a
+    pair.  Such a set shares 2p / (100 + p) of its tokens, p being ``PERCENT``,
+    so fewer leading ones are enough.  The members' set sizes range from
+    ``low`` to ``high``.
+    """
+    whole = 100 + PERCENT
+    first = f"position < n - (2 * {PERCENT} * n + {whole - 1}) div {whole} + {OVERLAP}"
+    cells = members.select("group", "n", F.posexplode("leading").alias("position", "token"))
+    return (
+        cells.repartition("token")
+        .groupBy("token", "group")
+        .agg(F.max(F.expr(first).cast("long")).alias("small"), F.min("n").alias("low"), F.max("n").alias("high"))
+    )
+
+
+def _overlapping_groups(matrix: DataFrame) -> DataFrame:
+    """(group_a, group_b) of groups whose tokens allow members that are similar enough."""
+    names = ["token", "group", "small", "low", "high"]
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.empty((2, 0), np.int64)
+        rest = np.empty((len(names), 0), np.int64)
         for batch in chain(batches, [None]):
-            cells = rest if batch is None else np.hstack([rest, np.stack([batch[c].to_numpy() for c in ("token", "group")])])
+            cells = rest if batch is None else np.hstack([rest, np.stack([batch[c].to_numpy() for c in names])])
             if not cells.size:
                 continue
             # The last token may go on in the next batch.
             cut = cells.shape[1] if batch is None else np.searchsorted(cells[0], cells[0, -1])
             rest, cells = cells[:, cut:], cells[:, :cut]
-            yield from pairs_of(cells)
-
-    def pairs_of(cells: np.ndarray) -> Iterator[pa.RecordBatch]:
-        if not cells.size:
-            return
-        new = np.r_[True, (cells[:, 1:] != cells[:, :-1]).any(axis=0)]
-        tokens, groups = cells[:, new]
-        # Row i meets the rows after it that have the same token, one distance at a time.
-        at, distance = np.arange(tokens.size), 1
+            yield from pairs_of(*cells)
+
+    def pairs_of(tokens, groups, small, low, high) -> Iterator[pa.RecordBatch]:
+        # Small cells come first in a token.  Each meets the cells after it, one distance at a time.
+        at, distance = np.flatnonzero(small), 1
         while at.size:
             at = at[at + distance < tokens.size]
             at = at[tokens[at] == tokens[at + distance]]
-            if at.size:
-                yield pa.RecordBatch.from_arrays([pa.array(groups[at]), pa.array(groups[at + distance])], ["a", "b"])
+            to = at + distance
+            fits = (100 * high[at] >= PERCENT * low[to]) & (100 * high[to] >= PERCENT * low[at])
+            a, b = at[fits], to[fits]
+            if a.size:
+                a, b = np.where(groups[a] < groups[b], (a, b), (b, a))
+                columns = [groups[a], groups[b], small[a], small[b]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["group_a", "group_b", "small_a", "small_b"])
             distance += 1
 
-    ordered = matrix.repartition("token").sortWithinPartitions("token", "group")
-    return ordered.mapInArrow(meet, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("shared"))
+    ordered = matrix.sortWithinPartitions("token", F.desc("small"), "group")
+    return (
+        ordered.mapInArrow(meet, "group_a long, group_b long, small_a long, small_b long")
+        .groupBy("group_a", "group_b")
+        .agg(F.sum("small_a").alias("small_a"), F.sum("small_b").alias("small_b"))
+        .where(f"greatest(small_a, small_b) >= {OVERLAP}")
+        .select("group_a", "group_b")
+    )
+
+
+def _links_between(docs: DataFrame, members: DataFrame, links: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all groups of ``members`` which hold similar documents.
+
+    A group is named after its first document and connected by ``links``.
+    """
+    met = _stored(_overlapping_groups(_matrix(members)), "group-pairs")
+    side = lambda x: members.select(F.col("group").alias(f"group_{x}"), F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"))
+    both_ways = met.unionByName(met.select(F.col("group_b").alias("group_a"), F.col("group_a").alias("group_b")))
+    with_first = (
+        both_ways.join(side("a"), "group_a")
+        .join(side("b").where("b = group_b"), "group_b")
+        .where(_fitting("n_a", "n_b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+    found = _linked(docs, with_first).checkpoint()
+    roots = components(links.unionByName(found))
+    root = lambda x: roots.select(F.col("node").alias(f"group_{x}"), F.col("root").alias(f"root_{x}"))
+    apart = (
+        met.join(root("a"), "group_a", "left")
+        .join(root("b"), "group_b", "left")
+        .where("coalesce(root_a, group_a) <> coalesce(root_b, group_b)")
+    )
+    opened = apart.join(side("a"), "group_a").join(side("b"), "group_b").where(_fitting("n_a", "n_b"))
+    # Pairs with a first document have been compared.
+    rest = opened.where("a <> group_a and b <> group_b").select("a", "b")
+    return found.unionByName(_linked(docs, rest))
 
 
 def jaccard_components(docs: DataFrame) -> DataFrame:
@@ -195,17 +252,8 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     groups = components(links)
     members = unique.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     members = members.withColumn("group", F.coalesce("root", "doc_id"))
-    overlaps = _group_overlaps(members.select(F.explode("leading").alias("token"), "group"))
-    side = lambda x: members.select(F.col("group").alias(f"group_{x}"), F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"))
-    opened = (
-        overlaps.where(f"shared >= {OVERLAP}")
-        .select(F.col("a").alias("group_a"), F.col("b").alias("group_b"))
-        .join(side("a"), "group_a")
-        .join(side("b"), "group_b")
-        .where(_fitting("n_a", "n_b"))
-        .select("a", "b")
-    )
-    stars = components(copies.unionByName(links).unionByName(_linked(docs, opened)))
+    between = _links_between(docs, members.select("doc_id", "n", "leading", "group"), links)
+    stars = components(copies.unionByName(links).unionByName(between))
     return (
         signed.select("doc_id", F.col("n").alias("n_shingles"))
         .join(stars.withColumnRenamed("node", "doc_id"), "doc_id", "left")
