@@ -33,7 +33,7 @@ from feedlens.operators import (
     taxonomy,
     topics,
 )
-from feedlens.plans import batch, daily, load
+from feedlens.plans import batch, daily, load, refresh
 from feedlens.plans.tables import VersionedTables
 from feedlens.session import computed_once, ensure_utc, scratch_path
 from feedlens.sources import ingest, store
@@ -429,6 +429,12 @@ def complaint_categories(spark: SparkSession, base: str) -> DataFrame:
     return taxonomy.complaint_categories(store.spread(store.feedback(spark, base)))
 
 
+def taxonomy_keyword_impact(spark: SparkSession, base: str) -> DataFrame:
+    """What each keyword of the complaint taxonomy contributes, dead and misleading ones included."""
+    texts = store.spread(store.feedback(spark, base))
+    return taxonomy.keyword_impact(enrich.analysed(texts, store.feedback_analysis(spark, base)))
+
+
 def emerging_complaint_terms(spark: SparkSession, base: str) -> DataFrame:
     """Per month the words and word pairs whose share of complaints rose sharply."""
     return emerging.emerging_terms(analysed_frame(spark, base))
@@ -440,6 +446,12 @@ def support_response_times(spark: SparkSession, base: str) -> DataFrame:
     return support.response_times(store.support_tweets(spark, base))
 
 
+def support_conversations(spark: SparkSession, base: str) -> DataFrame:
+    """Support tweets put together into conversations, from the first question to the last answer."""
+    ensure_utc(spark)
+    return support.conversations(store.spread(store.support_tweets(spark, base)))
+
+
 def review_report_sql(spark: SparkSession, base: str) -> DataFrame:
     """Volume, personal data and promoter score of raw reviews per category, in plain SQL."""
     return review_report(store.spread(store.product_reviews(spark, base)))
@@ -598,6 +610,32 @@ def build_feedback_analysis(spark: SparkSession, base: str, output: str | None =
     return tables.read("feedback_analysis")
 
 
+def refresh_feedback_analysis(
+    spark: SparkSession, base: str, output: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """The analysis after the landed batch was merged: only new and changed rows are scored.
+
+    The sentiment model is loaded from ``model_path``; without one it is
+    trained on the stored feedback first.  The merged feedback and its analysis
+    are written to the output store.
+    """
+    tables = _store_at(spark, output)
+    merged = upsert_feedback_store(spark, base, tables.root)
+    if not model_path:
+        model_path = f"{tables.root}/models/{train_sentiment_model(spark, base, tables.root).first().run_id}"
+    renewed = computed_once(
+        refresh.refreshed_analysis(
+            merged,
+            store.feedback(spark, base),
+            store.feedback_analysis(spark, base),
+            store.topics(spark, base),
+            sentiment.load_model(model_path),
+        )
+    )
+    tables.write("feedback_analysis", renewed.drop("action"))
+    return renewed
+
+
 def recategorize_analysis(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Rows per old and new complaint category after the taxonomy has been applied anew."""
     renewed = taxonomy.recategorized(store.feedback_analysis(spark, base), store.feedback(spark, base))

@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.text import mask_pii
 from feedlens.functions.timestamps import parse_tweet_time
 from feedlens.operators import sentiment
+from feedlens.operators.links import components
 from feedlens.operators.preprocess import preprocess
 from feedlens.operators.taxonomy import categorize
+from feedlens.session import computed_once
 from feedlens.sources.ingest import OPERATOR_HANDLES, brand_pattern, map_tweets
 
 
@@ -79,6 +82,41 @@ def response_times(tweets: DataFrame, handles: Sequence[str] = OPERATOR_HANDLES)
     )
 
 
+def _with_position(rows: DataFrame, group: str, order: list[Column]) -> DataFrame:
+    """``rows`` with their ``position`` (1, 2, ...) in the group.
+
+    Ranges of the order are numbered on their own and then moved behind the
+    earlier ones, so a group with very many rows is spread over many tasks.
+    """
+    dealt = computed_once(rows.repartitionByRange(F.col(group), *order).withColumn("range", F.spark_partition_id()))
+    earlier = Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = dealt.groupBy(group, "range").count().select(group, "range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy(group, "range").orderBy(*order))
+    return dealt.withColumn("place", place).join(ranges, [group, "range"]).withColumn("position", F.col("before") + F.col("place"))
+
+
+def conversations(tweets: DataFrame) -> DataFrame:
+    """All tweets in reading order, each in the conversation that replies connect it to.
+
+    Replies to the same tweet belong together even if that tweet wasn't
+    collected.  A conversation is named after its smallest collected tweet; of
+    equal rows one stays.
+    """
+    replies = tweets.select(F.col("tweet_id").alias("a"), F.col("in_response_to_tweet_id").alias("b"))
+    roots = components(replies.dropna()).withColumnRenamed("node", "tweet_id")
+    rows = tweets.select(
+        "tweet_id",
+        parse_tweet_time("created_at").alias("created_at"),
+        F.when(~F.col("inbound"), F.col("author_id")).alias("operator"),
+        mask_pii("text").alias("text"),
+    ).distinct()
+    rows = rows.join(roots, "tweet_id", "left").withColumn("root", F.coalesce("root", "tweet_id"))
+    order = [F.asc_nulls_last("created_at"), F.asc("tweet_id"), F.asc_nulls_first("operator"), F.asc("text")]
+    placed = _with_position(rows, "root", order)
+    names = placed.groupBy("root").agg(F.min("tweet_id").alias("conversation_id"))
+    return placed.join(names, "root").select("conversation_id", "position", "tweet_id", "created_at", "operator", "text")
+
+
 def cleaned_tweets(tweets: DataFrame) -> DataFrame:
     """Customers' tweets to the operators, cleaned and de-duplicated like other feedback.
 

@@ -93,9 +93,15 @@ def _start(df: DataFrame, sink: str, checkpoint: str, mode: str = "append", once
     return w.start(sink)
 
 
-def enrichment_stream(spark: SparkSession, landing: str, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Start the enrichment stream; rows are appended to the Parquet ``sink``."""
-    return _start(enrich(read_landing(spark, landing)), sink, checkpoint, once=once)
+def enrichment_stream(
+    spark: SparkSession, landing: str, sink: str, checkpoint: str, once: bool = True, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Start the enrichment stream; rows are appended to the Parquet ``sink``.
+
+    Started again with the same folders, it goes on where it was stopped.
+    """
+    lines = read_landing(spark, landing, max_files_per_trigger=max_files_per_trigger)
+    return _start(enrich(lines), sink, checkpoint, once=once)
 
 
 # --------------------------------------------------------------- de-dup
