@@ -8,9 +8,9 @@
    ``OVERLAP`` of their leading tokens, and of the smaller set the very first
    ones suffice.  So the overlap of two groups' unions bounds that of their
    members.
-4. Only pairs of groups that reach the bound are opened.  First the members of
-   each meet the other's first document; groups that this doesn't connect are
-   opened whole, and their members of fitting size are compared exactly.
+4. Only pairs of groups that reach the bound are opened.  Their first documents
+   meet before the others; groups that this doesn't connect are opened whole,
+   and their members of fitting size are compared exactly.
 
 The common order puts frequent shingles last, which keeps a passage that
 thousands of documents share out of the matrix unless a document consists of
@@ -136,21 +136,26 @@ def _fitting(a: str, b: str) -> str:
     return f"100 * least({a}, {b}) >= {PERCENT} * greatest({a}, {b})"
 
 
+def _first_tokens() -> str:
+    """How many leading tokens count where a set is the smaller one of a pair.
+
+    It shares 2p / (100 + p) of its tokens, p being ``PERCENT``, so fewer are enough.
+    """
+    whole = 100 + PERCENT
+    return f"n - (2 * {PERCENT} * n + {whole - 1}) div {whole} + {OVERLAP}"
+
+
 def _matrix(members: DataFrame) -> DataFrame:
     """(token, group, small, low, high): one cell per leading token of a group.
 
     ``small`` is 1 if the token counts where a member is the smaller set of a
-    pair.  Such a set shares 2p / (100 + p) of its tokens, p being ``PERCENT``,
-    so fewer leading ones are enough.  The members' set sizes range from
-    ``low`` to ``high``.
+    pair.  The members' set sizes range from ``low`` to ``high``.
     """
-    whole = 100 + PERCENT
-    first = f"position < n - (2 * {PERCENT} * n + {whole - 1}) div {whole} + {OVERLAP}"
     cells = members.select("group", "n", F.posexplode("leading").alias("position", "token"))
     return (
         cells.repartition("token")
         .groupBy("token", "group")
-        .agg(F.max(F.expr(first).cast("long")).alias("small"), F.min("n").alias("low"), F.max("n").alias("high"))
+        .agg(F.max(F.expr(f"position < {_first_tokens()}").cast("long")).alias("small"), F.min("n").alias("low"), F.max("n").alias("high"))
     )
 
 
@@ -201,15 +206,8 @@ def _links_between(docs: DataFrame, members: DataFrame, links: DataFrame) -> Dat
     """
     met = _stored(_overlapping_groups(_matrix(members)), "group-pairs")
     side = lambda x: members.select(F.col("group").alias(f"group_{x}"), F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"))
-    both_ways = met.unionByName(met.select(F.col("group_b").alias("group_a"), F.col("group_a").alias("group_b")))
-    with_first = (
-        both_ways.join(side("a"), "group_a")
-        .join(side("b").where("b = group_b"), "group_b")
-        .where(_fitting("n_a", "n_b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    found = _linked(docs, with_first).checkpoint()
+    firsts = met.join(side("a").where("a = group_a"), "group_a").join(side("b").where("b = group_b"), "group_b")
+    found = _linked(docs, firsts.where(_fitting("n_a", "n_b")).select("a", "b")).checkpoint()
     roots = components(links.unionByName(found))
     root = lambda x: roots.select(F.col("node").alias(f"group_{x}"), F.col("root").alias(f"root_{x}"))
     apart = (
@@ -217,9 +215,19 @@ def _links_between(docs: DataFrame, members: DataFrame, links: DataFrame) -> Dat
         .join(root("b"), "group_b", "left")
         .where("coalesce(root_a, group_a) <> coalesce(root_b, group_b)")
     )
-    opened = apart.join(side("a"), "group_a").join(side("b"), "group_b").where(_fitting("n_a", "n_b"))
-    # Pairs with a first document have been compared.
-    rest = opened.where("a <> group_a and b <> group_b").select("a", "b")
+    # What bounds the overlap of groups holds for their members too.
+    first = F.expr(f"slice(leading, 1, cast({_first_tokens()} as int))").alias("first")
+    tokens = lambda x: members.select(
+        F.col("group").alias(f"group_{x}"), F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.struct("leading", first).alias(f"of_{x}")
+    )
+    shared = "if(n_a <= n_b, array_intersect(of_a.first, of_b.leading), array_intersect(of_a.leading, of_b.first))"
+    rest = (
+        apart.join(tokens("a"), "group_a")
+        .join(tokens("b"), "group_b")
+        .where(_fitting("n_a", "n_b"))
+        .where(f"size({shared}) >= {OVERLAP}")
+        .select("a", "b")
+    )
     return found.unionByName(_linked(docs, rest))
 
 
