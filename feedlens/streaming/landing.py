@@ -108,25 +108,33 @@ def enrichment_stream(
 
 DEDUP_SCHEMA = "ingest_seq long, feedback_id string, received_at timestamp"
 
+#: Groups that ids are dealt to; any number gives the same result.
+ID_GROUPS = 1024
+
 
 def _dedup_state(horizon_us: int):
     def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        last = state.get[0] if state.exists else None
+        last = dict(zip(*state.get)) if state.exists else {}
         rows = pd.concat(list(batches), ignore_index=True).sort_values("ingest_seq")
+        arrived = rows["received_at"].to_numpy("datetime64[ns]").astype("int64") // 1000
         keep = []
-        for seq, ts in zip(rows["ingest_seq"].tolist(), rows["received_at"].tolist()):
-            t = int(pd.Timestamp(ts).value // 1000)
-            if last is None or t - last > horizon_us:
-                keep.append(True)
-                last = t
-            else:
-                keep.append(False)
-        state.update((last,))
-        # The id is forgotten once the watermark passes last emission + horizon.
-        state.setTimeoutTimestamp(last // 1000 + horizon_us // 1000 + 1)
+        for feedback_id, t in zip(rows["feedback_id"].tolist(), arrived.tolist()):
+            emitted = last.get(feedback_id)
+            keep.append(emitted is None or t - emitted > horizon_us)
+            if keep[-1]:
+                last[feedback_id] = t
+        # An id is forgotten once the watermark has passed its last emission + horizon.
+        expiry = lambda t: t // 1000 + horizon_us // 1000 + 1
+        watermark = state.getCurrentWatermarkMs()
+        last = {feedback_id: t for feedback_id, t in last.items() if expiry(t) >= watermark}
+        if last:
+            state.update((list(last), list(last.values())))
+            state.setTimeoutTimestamp(expiry(max(last.values())))
+        elif state.exists:
+            state.remove()
         out = rows.loc[keep, ["ingest_seq", "feedback_id", "received_at"]]
         if len(out):
             yield out
@@ -137,18 +145,20 @@ def _dedup_state(horizon_us: int):
 def dedup(lines: DataFrame, horizon: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
     """Emit a line unless its id was emitted within ``horizon`` of arrival time.
 
-    Per-id state is the arrival time of the last emitted line; it expires
-    through an event-time timeout once the watermark on ``received_at`` has
-    moved past it by the horizon, so state stays bounded by the ids seen
-    within one horizon.
+    The state of an id is the arrival time of its last emitted line.  Ids are
+    kept in groups, since a call per id costs far more than its rule.  A
+    group forgets expired ids whenever it gets lines, and is dropped by an
+    event-time timeout once the watermark on ``received_at`` has moved past all
+    of them, so state stays bounded by the ids seen within two horizons.
     """
     horizon_us = int(horizon.total_seconds() * 1_000_000)
     delay = f"{int(horizon.total_seconds())} seconds"
-    keyed = lines.select("ingest_seq", "feedback_id", "received_at").withWatermark("received_at", delay)
-    return keyed.groupBy("feedback_id").applyInPandasWithState(
+    group = F.pmod(F.xxhash64("feedback_id"), F.lit(ID_GROUPS)).alias("id_group")
+    keyed = lines.select("ingest_seq", "feedback_id", "received_at", group).withWatermark("received_at", delay)
+    return keyed.groupBy("id_group").applyInPandasWithState(
         _dedup_state(horizon_us),
         outputStructType=DEDUP_SCHEMA,
-        stateStructType="last long",
+        stateStructType="ids array<string>, last array<long>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
