@@ -99,6 +99,38 @@ def test_topic_laws(spark, sf0001):
         assert len(r.top_terms.split(", ")) <= 8
 
 
+def test_factorisation_follows_the_update_rules(spark):
+    # Made-up weights of 30 documents and 12 terms.
+    entries = [(f"d{d}", f"t{t}", 0.1 + (d * t) % 7) for d in range(30) for t in range(12) if (d + t) % 3]
+    x = spark.createDataFrame(entries, "doc string, term string, weight double")
+    start = lambda names, seed: np.array(
+        [r.f for r in spark.createDataFrame([(n,) for n in names], "n string").select(topics._init(F.col("n"), 3, seed).alias("f")).collect()]
+    )
+    docs, terms = sorted({e[0] for e in entries}), sorted({e[1] for e in entries})
+    dense = np.zeros((len(docs), len(terms)))
+    for doc, term, weight in entries:
+        dense[docs.index(doc), terms.index(term)] = weight
+    w, h = start(docs, 5), start(terms, 5 + 7919)
+    for _ in range(6):
+        h = h * (dense.T @ w) / (h @ (w.T @ w) + topics.EPS)
+        w = w * (dense @ h) / (w @ (h.T @ h) + topics.EPS)
+    found_w, found_h = topics.nmf(x, 3, iterations=6, seed=5)
+    assert np.allclose([r.f for r in found_w.orderBy("doc").collect()], w)
+    assert np.allclose([r.f for r in found_h.orderBy("term").collect()], h)
+
+
+def test_an_iteration_is_one_pass_over_the_documents(spark):
+    x = spark.range(200).selectExpr("cast(id as string) as doc", "cast(id % 9 as string) as term", "1.0D as weight")
+
+    def jobs_run(iterations):
+        group = f"factorisation-{iterations}"
+        spark.sparkContext.setJobGroup(group, group)
+        topics.nmf(x, 2, iterations)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_run(9) - jobs_run(1) <= 2 * 8
+
+
 def test_plugged_in_scorer(spark):
     def scorer():
         # Made up for the test: negative when the text says so, else undecided.
