@@ -217,3 +217,18 @@ def test_recurring_problems_finds_phrases_below_many_pruned_ones(spark):
             expected.append((phrase, -m))
     got = phrases.recurring_problems(docs, top_n=5, stop_words=[]).collect()
     assert [(r.phrase, r.mentions) for r in got] == expected[:5] and len(got) == 5
+
+
+def test_terms_are_counted_within_each_document(spark):
+    # Made-up texts; the id "a" occurs twice and counts as one document.
+    rows = [("a", "slow net slow net"), ("a", "slow app"), ("b", "slow net"), ("c", ""), (None, "net net"), ("d", None)]
+    docs = spark.createDataFrame(rows, "feedback_id string, clean_text string")
+    counts = phrases.term_counts(docs, 1, 2, [])
+    assert {(r.doc, r.term): r.tf for r in counts.collect()} == {
+        ("a", "slow"): 3, ("a", "net"): 2, ("a", "app"): 1,
+        ("a", "slow net"): 2, ("a", "net slow"): 1, ("a", "slow app"): 1,
+        ("b", "slow"): 1, ("b", "net"): 1, ("b", "slow net"): 1,
+        (None, "net"): 2, (None, "net net"): 1,
+    }
+    plan = phrases.vocabulary(counts)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[doc#\d+, term#\d+", plan)
