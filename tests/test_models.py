@@ -131,6 +131,34 @@ def test_an_iteration_is_one_pass_over_the_documents(spark):
     assert jobs_run(9) - jobs_run(1) <= 2 * 8
 
 
+def test_texts_are_turned_into_counts_once(spark, sf0001):
+    labelled = sentiment.labelled_feedback(store.feedback(spark, sf0001)).persist()
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    sentiment.fit(labelled.withColumn("clean_text", F.udf(counted)("clean_text")))
+    # For the vocabulary and for the term counts.
+    assert read.value <= 2 * labelled.count()
+    labelled.unpersist()
+
+
+def test_large_training_sets_are_dealt_to_more_tasks(spark, sf0001, monkeypatch):
+    feedback = store.feedback(spark, sf0001)
+    labelled = sentiment.labelled_feedback(feedback)
+    label = lambda model: {r.feedback_id: r.sentiment_label for r in sentiment.predict(model, feedback).collect()}
+    whole = label(sentiment.fit(labelled))
+    monkeypatch.setattr(sentiment, "ROWS_PER_TASK", 50)
+    spark.sparkContext.setJobGroup("dealt", "dealt")
+    dealt = label(sentiment.fit(labelled))
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("dealt") for s in tracker.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) >= labelled.count() / 50
+    assert sum(whole[i] == dealt[i] for i in whole) >= 0.99 * len(whole)
+
+
 def test_plugged_in_scorer(spark):
     def scorer():
         # Made up for the test: negative when the text says so, else undecided.
