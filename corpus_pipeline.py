@@ -17,17 +17,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm import jaccard_join, language_id, packing, quality_rules, suffix_index
 from feedlens.llm.word_tokens import WORD_BPE, tokenizer_file
-from feedlens.session import scratch_path
-
-
-#: Text that travels to a Python worker at once.  Long documents would otherwise
-#: make batches of any size, which idle workers never quite give back.
-BATCH_BYTES = 4 << 20
-
-
-def small_batches(spark: SparkSession) -> None:
-    """Bound the batches that stages hand to Python workers."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+from feedlens.session import scratch_path, small_batches
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

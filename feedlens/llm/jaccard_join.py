@@ -9,8 +9,9 @@
    ones suffice.  So the overlap of two groups' unions bounds that of their
    members.
 4. Only pairs of groups that reach the bound are opened.  Their first documents
-   meet before the others; groups that this doesn't connect are opened whole,
-   and their members of fitting size are compared exactly.
+   meet before the others.  In the groups that this doesn't connect, shingles
+   that no other document there has are counted: they bound every similarity
+   of their document.  Members that can still be similar are compared exactly.
 
 The common order puts frequent shingles last, which keeps a passage that
 thousands of documents share out of the matrix unless a document consists of
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.shingles import mixed, shingle_sets
 from feedlens.operators.links import components
-from feedlens.session import scratch_path
+from feedlens.session import scratch_path, small_batches
 
 PERCENT = 75
 #: Leading tokens that two similar sets share at least, both having three or more.
@@ -105,14 +106,23 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of documents whose whole sets are similar enough."""
+def _known_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, tokens) of the ``wanted`` documents, their sets as bytes."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [tokens.tobytes() for tokens in shingle_sets(batch["text"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.binary())], ["doc_id", "tokens"])
 
+    # Written first, the ids have a known size: while they are small, the join sends
+    # them to the documents and no text is shuffled.
+    wanted = _stored(wanted.distinct(), "wanted-documents")
+    return docs.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, tokens binary")
+
+
+def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of documents whose whole sets are similar enough."""
+
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ok = []
@@ -122,20 +132,41 @@ def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 ok.append(100 * both >= PERCENT * (a.size + b.size - both) > 0)
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
-    # Written first, the ids have a known size: while they are small, the join sends
-    # them to the documents and no text is shuffled.
     pairs = _stored(pairs, "pairs")
-    wanted = _stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-documents")
-    known = docs.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, tokens binary")
+    known = _known_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     side = lambda x: known.select(F.col("doc_id").alias(x), F.col("tokens").alias(f"tokens_{x}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(similar, "a long, b long")
 
 
+def _shared_shingles(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``members`` with ``shared``: how many shingles of each another member has too."""
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [len(tokens.as_py()) // 8 for tokens in batch["tokens"]]
+            tokens = np.frombuffer(b"".join(batch["tokens"].to_pylist()), np.int64)
+            doc_ids = np.repeat(batch["doc_id"].to_numpy(), sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(doc_ids), pa.array(tokens)], ["doc_id", "token"])
+
+    tokens = _known_sets(docs, members.select("doc_id")).mapInArrow(single, "doc_id long, token long")
+    holders = tokens.groupBy("token").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+    # An id with several texts has no single set to bound.
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    alone = holders.where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("alone")).join(repeated, "doc_id", "left_anti")
+    return members.join(alone, "doc_id", "left").withColumn("shared", F.expr("n - coalesce(alone, 0)")).drop("alone")
+
+
 def _fitting(a: str, b: str) -> str:
     """Condition that two set sizes allow the wanted similarity."""
     return f"100 * least({a}, {b}) >= {PERCENT} * greatest({a}, {b})"
 
 
+def _similar_by_shared() -> str:
+    """Condition that two sets can be similar enough, by their sizes and shared shingles."""
+    both = f"least(shared_a, shared_b)"
+    return f"100 * {both} >= {PERCENT} * (n_a + n_b - {both})"
+
+
 def _first_tokens() -> str:
     """How many leading tokens count where a set is the smaller one of a pair.
 
@@ -215,16 +246,32 @@ def _links_between(docs: DataFrame, members: DataFrame, links: DataFrame) -> Dat
         .join(root("b"), "group_b", "left")
         .where("coalesce(root_a, group_a) <> coalesce(root_b, group_b)")
     )
+    # Groups of one document each have been compared already.
+    several = members.where("doc_id <> group").select("group").distinct()
+    has = lambda x: several.select(F.col("group").alias(f"group_{x}"), F.lit(True).alias(f"several_{x}"))
+    apart = apart.join(has("a"), "group_a", "left").join(has("b"), "group_b", "left").where("several_a or several_b")
+    apart = _stored(apart.select("group_a", "group_b"), "groups-apart")
+    opened = apart.select(F.explode(F.array("group_a", "group_b")).alias("group")).distinct()
+    members = _stored(_shared_shingles(docs, members.join(opened, "group", "left_semi")), "opened-members")
     # What bounds the overlap of groups holds for their members too.
+    bounds = members.groupBy("group").agg(F.max("shared").alias("shared"), F.min("n").alias("n"), F.count("*").alias("size"))
+    of_group = lambda x: bounds.select(*(F.col(c).alias(f"{c}_{x}") for c in bounds.columns))
+    close = apart.join(of_group("a"), "group_a").join(of_group("b"), "group_b").where(_similar_by_shared())
+    # The smaller group is opened first, which makes the fewest rows.
+    close = close.selectExpr("if(size_a <= size_b, group_a, group_b) group_a", "if(size_a <= size_b, group_b, group_a) group_b")
     first = F.expr(f"slice(leading, 1, cast({_first_tokens()} as int))").alias("first")
-    tokens = lambda x: members.select(
-        F.col("group").alias(f"group_{x}"), F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.struct("leading", first).alias(f"of_{x}")
+    tokens = lambda x: members.where(f"100 * shared >= {PERCENT} * n").select(
+        F.col("group").alias(f"group_{x}"),
+        F.col("doc_id").alias(x),
+        F.col("n").alias(f"n_{x}"),
+        F.col("shared").alias(f"shared_{x}"),
+        F.struct("leading", first).alias(f"of_{x}"),
     )
     shared = "if(n_a <= n_b, array_intersect(of_a.first, of_b.leading), array_intersect(of_a.leading, of_b.first))"
     rest = (
-        apart.join(tokens("a"), "group_a")
+        close.join(tokens("a"), "group_a")
         .join(tokens("b"), "group_b")
-        .where(_fitting("n_a", "n_b"))
+        .where(_similar_by_shared())
         .where(f"size({shared}) >= {OVERLAP}")
         .select("a", "b")
     )
@@ -238,6 +285,7 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     whose sets of five-word shingles have a Jaccard similarity of 0.75 or more.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     frequent = _frequent(docs)
     by_token = np.argsort(frequent)

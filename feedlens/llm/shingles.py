@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 
 WORDS = 5
-_BATCH_BYTES = 1 << 20
+#: Text hashed at once; the arrays of hashes take some fifty times as much.
+_BATCH_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 
 
