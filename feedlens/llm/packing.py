@@ -20,13 +20,12 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.word_tokens import WORD_BPE, tokenizer_file, word_ids
+from feedlens.llm.word_tokens import WORD_BPE, WordIds, tokenizer_file
 
 SEQUENCE_LENGTH = 2048
 END_ID = 0
@@ -119,14 +118,14 @@ def pack_documents(
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pool, encoder = Pool(capacity), word_ids(tokenizer_path)
+        pool, words, end = Pool(capacity), WordIds(tokenizer_path), end_id.to_bytes(4, "little")
         numbers = iter(range(TaskContext.get().partitionId() << 36, 1 << 62))
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.append(encoder.encode(text or ""), np.uint32(end_id))
-                for piece, start in enumerate(range(0, ids.size, capacity)):
-                    cut = ids[start : start + capacity]
-                    pool.add(cut.size, (doc_id, piece, start, cut.tobytes()))
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), words.encode(batch["text"])):
+                ids = found.tobytes() + end
+                for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
+                    cut = ids[4 * start : 4 * (start + capacity)]
+                    pool.add(len(cut) // 4, (doc_id, piece, start, cut))
                 if pool.tokens > POOL_TOKENS:
                     yield from rows(pool.sequences(POOL_TOKENS // 2), numbers)
         yield from rows(pool.sequences(0), numbers)

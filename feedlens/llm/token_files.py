@@ -1,15 +1,16 @@
 """Token files: frequency-ranked ids in a byte-aligned variable-length code.
 
-Ids are replaced by their rank in the corpus (0 = most frequent), so common
-tokens fit into one byte.  Each value takes one to four data bytes; two bits
+Ids are replaced by their rank among the ids of their block (0 = most frequent),
+so common tokens fit into one byte.  Each value takes one to four data bytes; two bits
 per value in a separate control stream say how many.  Control and data bytes
-of a document are stored apart, which lets a reader find all value positions
+of a block are stored apart, which lets a reader find all value positions
 with one table lookup per control byte and no branching.
 
-A token folder holds two Parquet datasets: ``ranks`` (rank, id) and ``codes``
-(part, place, doc_id, n_tokens, control, data), written in ascending id order:
-``part`` numbers the range-partitioned files, ``place`` counts the tokens of
-the part before the document.
+A token folder is a Parquet dataset of blocks, each some neighbouring documents
+with their own ranks: texts are encoded once, without a pass that counts ids
+first, and any block can be read alone.  ``part`` numbers the range-partitioned
+files, ``place`` counts the tokens of the part before the block, ``doc_ids`` and
+``lengths`` say which documents follow one another, ``ids`` lists the ids by rank.
 
 Defined results for odd input: a null text is encoded as empty and holds only
 the end id; null document ids come first; rows with one id stay separate rows
@@ -18,7 +19,6 @@ side by side; an empty table gives readable files without rows.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,12 +27,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.word_tokens import WORD_BPE, tokenizer_file, word_ids
+from feedlens.llm.word_tokens import WORD_BPE, WordIds, tokenizer_file
 from feedlens.session import scratch_path
 
 END_ID = 1
-#: Different words that a task holds before it adds up their ids.
-_PARTS = 200_000
+#: Ids after which a block ends with its document.
+BLOCK_IDS = 1 << 20
+
+_LONGS = pa.list_(pa.int64())
+_BLOCK = {
+    "part": pa.int32(),
+    "place": pa.int64(),
+    "n_tokens": pa.int64(),
+    "doc_ids": _LONGS,
+    "lengths": _LONGS,
+    "ids": pa.binary(),
+    "control": pa.binary(),
+    "data": pa.binary(),
+}
 
 _LENGTHS = np.stack([(np.arange(256) >> shift & 3) + 1 for shift in (0, 2, 4, 6)], axis=1).astype(np.uint8)
 
@@ -56,66 +68,46 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-def _ids(path: str, text: str | None) -> np.ndarray:
-    return np.append(word_ids(path).encode(text or ""), np.uint32(END_ID))
-
-
-def id_ranks(docs: DataFrame, path: str) -> np.ndarray:
-    """All ids that occur, most frequent first, ties by id.  As long as the vocabulary at most."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, parts, ends = word_ids(path), Counter(), 0
-
-        def counted() -> pa.RecordBatch:
-            total = words.count(parts)
-            found = np.flatnonzero(total)
-            return pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(total[found], pa.int64())], ["id", "n"])
-
-        # A word's ids are looked up once for all its occurrences.
-        for batch in batches:
-            ends += batch.num_rows
-            for text in batch["text"].to_pylist():
-                parts.update(words.parts(text or ""))
-                if len(parts) > _PARTS:
-                    yield counted()
-                    parts.clear()
-        yield counted()
-        if ends:
-            yield pa.RecordBatch.from_arrays([pa.array([END_ID], pa.int64()), pa.array([ends], pa.int64())], ["id", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    table = counted.toArrow()
-    ids, n = table["id"].to_numpy(), table["n"].to_numpy()
-    return ids[np.lexsort((ids, -n))].astype("<u4")
+def _block(part: int, place: int, doc_ids: list[int | None], encoded: list[bytes]) -> pa.RecordBatch:
+    """One row with the ids of some documents, coded by their ranks among themselves."""
+    ids = np.frombuffer(b"".join(encoded), "<u4")
+    times = np.bincount(ids)
+    found = np.flatnonzero(times)
+    by_rank = found[np.lexsort((found, -times[found]))].astype("<u4")
+    rank_of = np.zeros(times.size, "<u4")
+    rank_of[by_rank] = np.arange(by_rank.size)
+    control, data = pack(rank_of[ids])
+    lengths = [len(x) // ids.itemsize for x in encoded]
+    row = (part, place, ids.size, doc_ids, lengths, by_rank.tobytes(), control, data)
+    return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, _BLOCK.values())], list(_BLOCK))
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str) -> None:
     """Encode ``docs`` (doc_id, text) into a new token folder, in ascending id order."""
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ids = id_ranks(docs, tokenizer_path)
-    ranks = spark.createDataFrame(pa.table({"rank": pa.array(np.arange(ids.size)), "id": pa.array(ids, pa.int64())}), "rank long, id long")
-    ranks.coalesce(1).write.parquet(f"{folder}/ranks")
-    rank_of = np.zeros(int(ids.max(initial=0)) + 1, "<u4")
-    rank_of[ids] = np.arange(ids.size)
-    shipped = spark.sparkContext.broadcast(rank_of)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, place = TaskContext.get().partitionId(), 0
+        words, end = WordIds(tokenizer_path), END_ID.to_bytes(4, "little")
+        part, place, size, doc_ids, encoded = TaskContext.get().partitionId(), 0, 0, [], []
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                values = shipped.value[_ids(tokenizer_path, text)]
-                rows.append((part, place, doc_id, values.size, *pack(values)))
-                place += values.size
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
-
-    names = ["part", "place", "doc_id", "n_tokens", "control", "data"]
-    kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), words.encode(batch["text"])):
+                doc_ids.append(doc_id)
+                encoded.append(ids.tobytes() + end)
+                size += len(encoded[-1]) // 4
+                if size >= BLOCK_IDS:
+                    yield _block(part, place, doc_ids, encoded)
+                    place, size, doc_ids, encoded = place + size, 0, [], []
+        if encoded:
+            yield _block(part, place, doc_ids, encoded)
+
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = docs.repartitionByRange(partitions, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    coded = ordered.mapInArrow(encode, "part int, place long, doc_id long, n_tokens long, control binary, data binary")
-    coded.write.option("compression", "none").parquet(f"{folder}/codes")
+    blocks = ordered.mapInArrow(
+        encode,
+        "part int, place long, n_tokens long, doc_ids array<long>, lengths array<long>, "
+        "ids binary, control binary, data binary",
+    )
+    blocks.write.option("compression", "none").parquet(folder)
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,29 +116,28 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before.  Only the token total of
     each file part, as many numbers as there are parts, passes the driver.
     """
-    ids = spark.read.parquet(f"{folder}/ranks").toArrow()
-    id_of = np.zeros(ids.num_rows, "<u4")
-    id_of[ids["rank"].to_numpy()] = ids["id"].to_numpy()
-    codes = spark.read.parquet(f"{folder}/codes")
-    sums = codes.groupBy("part").agg(F.sum("n_tokens").alias("n")).toArrow()
+    blocks = spark.read.parquet(folder)
+    sums = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n")).toArrow()
     totals = np.zeros(max(sums["part"].to_pylist(), default=0) + 1, np.int64)
     totals[sums["part"].to_numpy()] = sums["n"].to_numpy()
-    shipped = spark.sparkContext.broadcast((id_of, np.cumsum(totals) - totals))
+    shipped = spark.sparkContext.broadcast(np.cumsum(totals) - totals)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        id_of, first = shipped.value
-        for batch in batches:
-            found = [
-                id_of[unpack(control, data, n)].tobytes()
-                for control, data, n in zip(*(batch[c].to_pylist() for c in ("control", "data", "n_tokens")))
-            ]
-            start = first[batch["part"].to_numpy()] + batch["place"].to_numpy()
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            part, place, n, by_rank, control, data = (
+                row[c][0].as_py() for c in ("part", "place", "n_tokens", "ids", "control", "data")
+            )
+            ids = np.frombuffer(by_rank, "<u4")[unpack(control, data, n)]
+            lengths = row["lengths"].flatten()
+            ends = np.concatenate([[0], np.cumsum(lengths.to_numpy())])
+            offsets = pa.py_buffer((ends * ids.itemsize).astype(np.int32))
+            found = pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(ids)])
+            start = pa.array(shipped.value[part] + place + ends[:-1], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(start, pa.int64()), batch["n_tokens"], pa.array(found, pa.binary())],
-                ["doc_id", "start", "n_tokens", "ids"],
+                [row["doc_ids"].flatten(), start, lengths, found], ["doc_id", "start", "n_tokens", "ids"]
             )
 
-    return codes.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
+    return blocks.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def document_token_files(spark: SparkSession, base: str) -> DataFrame:

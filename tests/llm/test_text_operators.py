@@ -99,6 +99,25 @@ def test_token_files_give_back_all_ids_in_order(spark, scratch_dir):
     assert ids == sorted(ids)
 
 
+def test_token_files_encode_each_text_once(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK_IDS", 500)
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark).select("doc_id", "text")
+    token_files.write_tokens(docs.mapInArrow(seen, docs.schema), f"{scratch_dir}/once", tokenizer_file(WORD_BPE))
+    # Range partitioning reads the ids once more, to find its bounds.
+    assert read.value <= 2 * docs.count()
+    found = token_files.read_tokens(spark, f"{scratch_dir}/once").collect()
+    assert multiset((r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in found) == multiset(
+        (r.doc_id, [*word_ids(r.text), 1]) for r in docs.collect()
+    )
+
+
 @pytest.mark.parametrize("room", [1, 17, 100])
 def test_fullest_combination_is_the_largest_possible(room):
     rng = random.Random(room)
