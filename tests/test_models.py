@@ -9,6 +9,8 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import IDF
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from feedlens import jobs
@@ -159,6 +161,21 @@ def test_large_training_sets_are_dealt_to_more_tasks(spark, sf0001, monkeypatch)
     assert sum(whole[i] == dealt[i] for i in whole) >= 0.99 * len(whole)
 
 
+def test_gradients_of_many_rows_are_added_up_on_more_levels():
+    depth = lambda n: sentiment.build_pipeline(n).getStages()[-1].getAggregationDepth()
+    assert depth(1_000.0) == 2
+    # With 200 tasks, each level adds up two gradients at a time.
+    assert 200 ** (1 / depth(40_000_000.0)) <= 2
+
+
+def test_term_weights_are_smooth_idf_plus_one(spark):
+    rows = [(Vectors.sparse(4, {0: 2.0, 1: 1.0}),), (Vectors.sparse(4, {0: 1.0}),), (Vectors.sparse(4, {}),)]
+    counts = spark.createDataFrame(rows, ["tf"])
+    model = sentiment.SmoothTfIdf(inputCol="tf", outputCol="features").fit(counts)
+    expected = IDF(inputCol="tf", outputCol="idf").fit(counts).idf.toArray() + 1.0
+    assert model.getOrDefault("weights") == pytest.approx(expected.tolist(), rel=1e-15)
+
+
 def test_plugged_in_scorer(spark):
     def scorer():
         # Made up for the test: negative when the text says so, else undecided.
