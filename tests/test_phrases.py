@@ -232,3 +232,13 @@ def test_terms_are_counted_within_each_document(spark):
     }
     plan = phrases.vocabulary(counts)._jdf.queryExecution().optimizedPlan().toString()
     assert not re.search(r"Aggregate \[doc#\d+, term#\d+", plan)
+
+
+def _joins(frame):
+    return re.findall(r"\w*Join\b", frame._jdf.queryExecution().executedPlan().toString())
+
+
+def test_no_task_holds_the_whole_analysis(spark, sf0001):
+    # A broadcast of the stored analysis would grow with it in every task.
+    joins = _joins(jobs.complaint_documents(spark, sf0001))
+    assert joins and set(joins) == {"ShuffledHashJoin"}
