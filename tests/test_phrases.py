@@ -242,3 +242,8 @@ def test_no_task_holds_the_whole_analysis(spark, sf0001):
     # A broadcast of the stored analysis would grow with it in every task.
     joins = _joins(jobs.complaint_documents(spark, sf0001))
     assert joins and set(joins) == {"ShuffledHashJoin"}
+
+
+def test_weights_are_divided_by_norms_unsorted(spark, sf0001):
+    weights = phrases.tfidf_weights(jobs.complaint_documents(spark, sf0001))
+    assert _joins(weights)[0] == "ShuffledHashJoin"
